@@ -369,11 +369,10 @@ def streamed_ingest_rows(spark, root):
     """Run the ingest stream over the stored lines to completion and return its rows."""
     from gaugeflow.config import shared_dir
     from gaugeflow.sources.tables import LOG_LINES_SCHEMA, table_path
-    from gaugeflow.streaming.ingest import ingested_rows, start_ingest
+    from gaugeflow.streaming.ingest import ingested_rows, start_ingest, stream_table
 
     work = shared_dir(spark, "ingest")
-    stream = (spark.readStream.schema(LOG_LINES_SCHEMA).option("maxFilesPerTrigger", 1)
-              .parquet(table_path(root, "log_lines")))
+    stream = stream_table(spark, table_path(root, "log_lines"), LOG_LINES_SCHEMA)
     q = start_ingest(spark, stream, import_log(spark, root), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return ingested_rows(spark, f"{work}/out")

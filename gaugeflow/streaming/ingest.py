@@ -36,6 +36,20 @@ def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+    """Stream a Parquet table: a folder of files, or a single file (read from its
+    folder with a file-name filter)."""
+    import os
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
 def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame, root: str = GAUGE_ROOT):
     """The ``foreachBatch`` function of :func:`start_ingest`."""
     readings_path = f"{out_dir}/{READINGS_DIR}"
@@ -92,7 +106,12 @@ def start_ingest(spark: SparkSession, lines_stream: DataFrame, import_log: DataF
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows appended by the stream so far."""
-    return spark.read.parquet(f"{out_dir}/{READINGS_DIR}").select("station", "timestamp_ms", "level", "source_file")
+    from gaugeflow.sources.tables import READINGS_SCHEMA
+
+    df = _read_optional(spark, f"{out_dir}/{READINGS_DIR}")
+    if df is None:
+        return spark.createDataFrame([], READINGS_SCHEMA).select("station", "timestamp_ms", "level", "source_file")
+    return df.select("station", "timestamp_ms", "level", "source_file")
 
 
 def ingest_log(spark: SparkSession, out_dir: str) -> DataFrame:
