@@ -27,6 +27,7 @@ def session(app_name: str = "gaugeflow", cores: int | str = "*", shuffle_partiti
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -58,3 +59,22 @@ def shared_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under :func:`shared_root` for one run of a job."""
     return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Register the shared folder (see :func:`shared_root`) as the checkpoint folder if none is."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder and continue from the saved copy.
+
+    Used where one intermediate result (typically an aggregated series, far
+    smaller than the raw readings) feeds several branches of a plan: without
+    it, every branch would rescan and re-aggregate the input.  The reliable
+    checkpoint survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.buckets import gap_rule
-from gaugeflow.operators.ordering import block_of, previous_in_order
+from gaugeflow.operators.ordering import block_of, previous_in_order, with_row_index
 
 # Buckets per time block in the ordered helpers (bounds the rows a single
 # window task sees).
@@ -57,6 +57,36 @@ def find_gaps(series: DataFrame, keys: Sequence[str], width: int | Column, thres
     )
 
 
+def marker_count(diff: Column, width: int | Column, threshold: int | Column, max_fill: int | Column) -> Column:
+    """Number of markers inserted before a bucket ``diff`` after the previous one."""
+    w, thr, fill = _lit(width), _lit(threshold), _lit(max_fill)
+    short = F.greatest(F.ceil(diff / w).cast("long") - F.lit(1), F.lit(0).cast("long"))
+    return (F.when(diff.isNull() | (diff <= thr), F.lit(0).cast("long"))
+            .when(diff <= fill, short).otherwise(F.lit(1).cast("long")))
+
+
+def marker_time(j: Column, prev: Column, diff: Column, width: int | Column, max_fill: int | Column) -> Column:
+    """Time of the ``j``-th (0-based) marker after ``prev``."""
+    return F.when(diff <= _lit(max_fill), prev + (j + F.lit(1)) * _lit(width)).otherwise(
+        prev + F.floor(diff / F.lit(2)).cast("long"))
+
+
+def _group_row(keys: Sequence[str], series_cols: Sequence[str], types: dict, t: str, j: Column,
+               m: Column, width, max_fill) -> list[Column]:
+    """Columns of item ``j`` of a bucket's group: markers ``0..m-1``, then the bucket."""
+    is_bucket = j == m
+    cols = []
+    for c in series_cols:
+        if c == t:
+            cols.append(F.when(is_bucket, F.col(t))
+                        .otherwise(marker_time(j, F.col("prev"), F.col("diff"), width, max_fill)).alias(c))
+        elif c == "count":
+            cols.append(F.when(is_bucket, F.col(c)).otherwise(F.lit(0).cast(types[c])).alias(c))
+        else:
+            cols.append(F.when(is_bucket, F.col(c)).otherwise(F.lit(None).cast(types[c])).alias(c))
+    return [*keys, *cols]
+
+
 def mark_gaps(series: DataFrame, keys: Sequence[str], width: int | Column, threshold: int | Column,
               max_fill: int | Column, t: str = "timestamp") -> DataFrame:
     """Insert gap markers between buckets.
@@ -67,36 +97,66 @@ def mark_gaps(series: DataFrame, keys: Sequence[str], width: int | Column, thres
     one marker at ``p + d div 2``, which may fall off the grid.  Markers carry
     null statistics and ``count = 0``.  Nothing is added before the first or
     after the last bucket.  Extra columns of ``series`` are kept on buckets
-    and null on markers.
+    and null on markers.  Each bucket emits its preceding markers and itself
+    with one ``explode`` of an integer sequence (code-generated, no lambdas).
     """
     keys = list(keys)
-    w, thr, fill = _lit(width), _lit(threshold), _lit(max_fill)
     x = with_previous(series, keys, width, t)
     other = [c for c in series.columns if c not in keys]
-    d, p = F.col("diff"), F.col("prev")
-    steps = F.ceil(d / w).cast("long") - F.lit(1)
-    short = F.transform(F.sequence(F.lit(1).cast("long"), F.greatest(steps, F.lit(1).cast("long"))),
-                        lambda i: p + i * w)
-    long_ = F.array(p + F.floor(d / F.lit(2)).cast("long"))
-    marker_times = (F.when(d.isNull() | (d <= thr), F.array().cast("array<bigint>"))
-                    .when(d <= fill, F.when(steps >= 1, short).otherwise(F.array().cast("array<bigint>")))
-                    .otherwise(long_))
-    types = dict(series.dtypes)
+    x = x.withColumn("_m", marker_count(F.col("diff"), width, threshold, max_fill))
+    x = x.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m"))))
+    return x.select(*_group_row(keys, other, dict(series.dtypes), t, F.col("_j"), F.col("_m"), width, max_fill))
+
 
-    def marker(m: Column) -> Column:
-        fields = []
-        for c in other:
-            if c == t:
-                fields.append(m.cast(types[t]).alias(c))
-            elif c == "count":
-                fields.append(F.lit(0).cast(types[c]).alias(c))
-            else:
-                fields.append(F.lit(None).cast(types[c]).alias(c))
-        return F.struct(*fields)
-
-    this = F.struct(*[F.col(c).alias(c) for c in other])
-    rows = F.concat(F.transform(marker_times, marker), F.array(this))
-    return x.select(*keys, F.explode(rows).alias("_r")).select(*keys, "_r.*")
+def mark_and_thin(series: DataFrame, keys: Sequence[str], width: int | Column, threshold: int | Column,
+                  max_fill: int | Column, target: int, method: str = "stride", apply: Column | bool = True,
+                  t: str = "timestamp") -> DataFrame:
+    """Gap markers, positions and thinning in one pass, generating only kept rows.
+
+    Equivalent to :func:`mark_gaps` followed by numbering the rows of each
+    series in time order and thinning series longer than ``target`` (see
+    :mod:`gaugeflow.operators.downsample`), but markers are never
+    materialized: every bucket knows the positions ``[p - m, p]`` of its ``m``
+    markers and itself from a weighted running count, works out which output
+    positions fall in that range, and emits just those rows.  A per-second
+    chart with millions of markers thus costs as much as its buckets.
+    Adds ``position`` (int).
+    """
+    if method not in ("stride", "even"):
+        raise ValueError("method must be stride or even")
+    keys = list(keys)
+    other = [c for c in series.columns if c not in keys]
+    x = with_previous(series, keys, width, t)
+    x = x.withColumn("_m", marker_count(F.col("diff"), width, threshold, max_fill))
+    x = with_row_index(x, keys, [t], series_block(t, width), out="_p", total="_n", weight=F.col("_m") + 1)
+    lo, hi, n = F.col("_p") - F.col("_m"), F.col("_p"), F.col("_n")
+    T = F.lit(int(target)).cast("long")
+    one = F.lit(1).cast("long")
+    empty = F.array().cast("array<bigint>")
+
+    def seq(a: Column, b: Column) -> Column:
+        return F.when(a <= b, F.sequence(a, b)).otherwise(empty)
+
+    apply_col = apply if isinstance(apply, Column) else F.lit(bool(apply))
+    thin = apply_col & (n > T)
+    if method == "stride":
+        step = F.floor((F.lit(2) * n + T) / (F.lit(2) * T)).cast("long")
+        body = seq(F.ceil(lo / step).cast("long"),
+                   F.least(F.floor(F.least(hi, n - 2) / step).cast("long"), T - one))
+        tail = F.when(hi == n - one, seq(F.ceil((n - one) / step).cast("long"), T - one)).otherwise(empty)
+        positions = F.concat(body, tail)
+        row_of = F.least(F.col("position") * step, n - one)
+    else:
+        t1, n1 = T - one, n - one
+        positions = seq(F.ceil(lo * t1 / n1).cast("long"),
+                        F.least(F.ceil((hi + one) * t1 / n1).cast("long") - one, t1))
+        row_of = F.floor(F.col("position") * n1 / t1).cast("long")
+    x = x.withColumn("_thin", thin)
+    x = x.withColumn("position", F.explode(F.when(F.col("_thin"), positions).otherwise(seq(lo, hi))))
+    row = F.when(F.col("_thin"), row_of).otherwise(F.col("position"))
+    x = x.withColumn("_j", row - (F.col("_p") - F.col("_m")))
+    cols = _group_row(keys, other, dict(series.dtypes), t, F.col("_j"), F.col("_m"), width, max_fill)
+    return x.select(*cols, F.col("position").cast("int").alias("position"))
 
 
 def mark_gaps_for(series: DataFrame, keys: Sequence[str], freq: str, t: str = "timestamp") -> DataFrame:

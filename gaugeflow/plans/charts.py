@@ -15,13 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.config import CHART_POINT_CAP, DAY_MS, FLOOR_MS
+from gaugeflow.config import CHART_POINT_CAP, DAY_MS, FLOOR_MS, materialize
 from gaugeflow.functions.buckets import (
     THINNED, WIDTHS, bucket_start, gap_rule, gap_rule_cols, label, normalize_frequency)
 from gaugeflow.functions.levels import is_finite
 from gaugeflow.functions.timecols import date_to_ms, iso_label, parse_date_param
-from gaugeflow.operators.downsample import downsample
-from gaugeflow.operators.gaps import break_markers, mark_gaps, mark_gaps_for, series_block
+from gaugeflow.operators.gaps import break_markers, mark_and_thin, mark_gaps, mark_gaps_for, series_block
 from gaugeflow.operators.ordering import block_of, with_row_index
 from gaugeflow.operators.resample import bucket_stats, resample, rollup_minutes
 from gaugeflow.operators.selection import between_dates, last_days, valid_readings
@@ -32,16 +31,20 @@ SERIES_COLUMNS = ("datetime", "timestamp", "mean", "std", "min", "max", "count")
 def marked_series(readings: DataFrame, freq: str, keys: Sequence[str] = ("station",)) -> DataFrame:
     """Bucket statistics with gap markers and labels, unthinned, for selected readings."""
     freq = normalize_frequency(freq)
-    stats = resample(readings, freq, keys)
+    stats = materialize(resample(readings, freq, keys))
     return mark_gaps_for(stats, keys, freq).withColumn("datetime", label("timestamp", freq))
 
 
-def number_and_thin(series: DataFrame, freq: str, keys: Sequence[str], target: int = CHART_POINT_CAP,
-                    method: str = "stride", thin: bool | None = None) -> DataFrame:
-    """Add ``position``; thin to ``target`` points for the finest frequencies."""
+def chart_points(readings: DataFrame, freq: str, keys: Sequence[str], target: int = CHART_POINT_CAP,
+                 method: str = "stride", thin: bool | None = None) -> DataFrame:
+    """Bucket statistics with gap markers, numbered per key and (for the finest
+    frequencies) thinned to ``target`` points, labelled."""
+    freq = normalize_frequency(freq)
+    r = gap_rule(freq)
     apply = (freq in THINNED) if thin is None else thin
-    block = series_block("timestamp", WIDTHS[freq])
-    return downsample(series, keys, ["timestamp"], block, target, method, apply)
+    stats = materialize(resample(readings, freq, keys))
+    out = mark_and_thin(stats, keys, r.width, r.threshold, r.max_fill, target, method, apply)
+    return out.withColumn("datetime", label("timestamp", freq))
 
 
 def chart_series(readings: DataFrame, start: str, end: str, freq: str = "10min",
@@ -52,10 +55,8 @@ def chart_series(readings: DataFrame, start: str, end: str, freq: str = "10min",
     Readings from ``start`` 00:00 UTC to the midnight after ``end``
     (included), with finite level and time after 2000-01-01.
     """
-    freq = normalize_frequency(freq)
     sel = valid_readings(between_dates(readings, start, end))
-    out = number_and_thin(marked_series(sel, freq, keys), freq, keys, target, method)
-    return out.select(*keys, "position", *SERIES_COLUMNS)
+    return chart_points(sel, freq, keys, target, method).select(*keys, "position", *SERIES_COLUMNS)
 
 
 def chart_summary(readings: DataFrame, start: str, end: str, freq: str = "10min",
@@ -90,10 +91,8 @@ def export_series(readings: DataFrame, start: str, end: str, freq: str = "hour",
 def recent_chart(readings: DataFrame, days: int = 30, freq: str = "10min",
                  keys: Sequence[str] = ("station",), target: int = CHART_POINT_CAP) -> DataFrame:
     """Default recent chart: each key's last ``days`` days before its last date, then the chart."""
-    freq = normalize_frequency(freq)
     sel = last_days(valid_readings(readings), keys, days).drop("start_date", "end_date")
-    out = number_and_thin(marked_series(sel, freq, keys), freq, keys, target)
-    return out.select(*keys, "position", *SERIES_COLUMNS)
+    return chart_points(sel, freq, keys, target).select(*keys, "position", *SERIES_COLUMNS)
 
 
 def dev_series(readings: DataFrame, start: str, end: str, keys: Sequence[str] = ("station",),
@@ -187,13 +186,14 @@ def request_series(readings: DataFrame, requests: DataFrame, thin: bool = True,
     # The gap parameters depend on the request only, so they ride along as keys.
     keys = ["request_id", "freq", "_w", "_thr", "_fill"]
     stats = bucket_stats(x, keys, bucket_start("timestamp_ms", F.col("freq")))
-    marked = mark_gaps(stats, keys, F.col("_w"), F.col("_thr"), F.col("_fill"))
-    marked = marked.withColumn("datetime", label("timestamp", F.col("freq")))
+    stats = materialize(stats)
     if not thin:
+        marked = mark_gaps(stats, keys, F.col("_w"), F.col("_thr"), F.col("_fill"))
+        marked = marked.withColumn("datetime", label("timestamp", F.col("freq")))
         return marked.select("request_id", "timestamp", "datetime", "mean", "std", "min", "max", "count")
-    block = series_block("timestamp", F.col("_w"))
-    out = downsample(marked, keys, ["timestamp"], block, target, "stride",
-                     apply=F.col("freq").isin(*THINNED))
+    out = mark_and_thin(stats, keys, F.col("_w"), F.col("_thr"), F.col("_fill"), target, "stride",
+                        apply=F.col("freq").isin(*THINNED))
+    out = out.withColumn("datetime", label("timestamp", F.col("freq")))
     return out.select("request_id", "position", *SERIES_COLUMNS)
 
 
@@ -221,5 +221,5 @@ def selection_summary(readings: DataFrame, start: str, end: str, keys: Sequence[
 __all__ = [
     "chart_series", "chart_summary", "export_series", "recent_chart", "dev_series", "dev_summary",
     "daily_breaks", "accepted_requests", "rejected_requests", "request_series", "legacy_range",
-    "selection_summary", "marked_series", "number_and_thin", "gap_rule", "FLOOR_MS",
+    "selection_summary", "marked_series", "chart_points", "FLOOR_MS",
 ]

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.buckets import gap_rule, label
 from gaugeflow.operators import outliers, summaries
-from gaugeflow.operators.downsample import downsample
-from gaugeflow.operators.gaps import find_gaps, mark_gaps_for, series_block
+from gaugeflow.operators.gaps import find_gaps, mark_gaps_for
 from gaugeflow.operators.resample import (
     legacy_series, resample, resample_from_origin, resample_period_end, rollup_minutes, with_sigma_band)
 from gaugeflow.operators.selection import (
@@ -145,8 +144,7 @@ def daily_break_markers(spark, root):
 
 
 def _thinned_seconds(spark, root, method):
-    m = _marked(spark, root, "second")
-    out = downsample(m, ["station"], ["timestamp"], series_block("timestamp", 1000), method=method)
+    out = charts.chart_points(_valid(spark, root), "second", ["station"], method=method, thin=True)
     return out.select("station", "position", "timestamp", "datetime", *STATS)
 
 
