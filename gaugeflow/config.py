@@ -78,3 +78,16 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread rows over the cluster's cores before heavy per-row work.
+
+    Only when the input has fewer partitions than the default parallelism
+    (a small table stored as one row group); large inputs already arrive in
+    many splits and are left as they are, so no shuffle is added at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import DAY_MS, FLOOR_MS
+from gaugeflow.config import DAY_MS, FLOOR_MS, spread
 from gaugeflow.functions.levels import parse_decimal
 
 MODES = ("strict", "lenient", "legacy")
@@ -73,15 +73,19 @@ def strict_candidates(lines: DataFrame) -> DataFrame:
     time do not parse).
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + _BOM, "")).otherwise(F.col("line"))
-    parts = F.split(text, " ", -1)
-    level = parse_decimal(F.get(parts, 2))
-    candidate = (F.size(parts) == 3) & (F.get(parts, 0) != "") & level.isNotNull()
-    ts = parse_timestamp(F.get(parts, 0), F.get(parts, 1), "required")
-    return lines.select(
+    # Split once into a column; the expressions below then read the tokens
+    # instead of re-splitting the line for every field.
+    x = spread(lines).select("path", "line_no", F.split(text, " ", -1).alias("_p"))
+    parts = F.col("_p")
+    x = x.select("path", "line_no", F.size(parts).alias("_n"), F.get(parts, 0).alias("_d"),
+                 F.get(parts, 1).alias("_t"), parse_decimal(F.get(parts, 2)).alias("level"))
+    candidate = (F.col("_n") == 3) & (F.col("_d") != "") & F.col("level").isNotNull()
+    ts = parse_timestamp(F.col("_d"), F.col("_t"), "required")
+    return x.select(
         "path", "line_no",
         F.coalesce(candidate, F.lit(False)).alias("candidate"),
         ts.alias("timestamp_ms"),
-        level.alias("level"),
+        "level",
     ).withColumn("bad_time", F.col("candidate") & F.col("timestamp_ms").isNull())
 
 
@@ -129,16 +133,18 @@ def _tokens(lines: DataFrame, strip_bom: bool) -> DataFrame:
         text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + _BOM, "")).otherwise(text)
     text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     keep = (text != "") & ~text.startswith("#")
-    return lines.select("path", "line_no", F.when(keep, F.split(text, _WS, -1)).alias("_tok"))
+    return spread(lines).select("path", "line_no", F.when(keep, F.split(text, _WS, -1)).alias("_tok"))
 
 
 def parse_lenient(lines: DataFrame, root: str = GAUGE_ROOT, legacy: bool = False) -> DataFrame:
     """Readings of the lenient (or, with ``legacy``, the legacy) dialect."""
     t = _tokens(lines, strip_bom=not legacy)
     tok = F.col("_tok")
-    ts = parse_timestamp(F.get(tok, 0), F.get(tok, 1), "required" if legacy else "optional")
-    level = parse_decimal(F.get(tok, 2))
-    x = t.where(F.size(tok) >= 3).select("path", "line_no", ts.alias("timestamp_ms"), level.alias("level"))
+    t = t.where(F.size(tok) >= 3).select("path", "line_no", F.get(tok, 0).alias("_d"), F.get(tok, 1).alias("_t"),
+                                         F.get(tok, 2).alias("_v"))
+    ts = parse_timestamp(F.col("_d"), F.col("_t"), "required" if legacy else "optional")
+    level = parse_decimal(F.col("_v"))
+    x = t.select("path", "line_no", ts.alias("timestamp_ms"), level.alias("level"))
     x = x.where(F.col("timestamp_ms").isNotNull() & F.col("level").isNotNull())
     if not legacy:
         x = x.where(F.col("timestamp_ms") > F.lit(FLOOR_MS))
