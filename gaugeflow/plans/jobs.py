@@ -384,3 +384,39 @@ def all_month_log_lines(spark, root):
 
 def march_2024_log_lines(spark, root):
     return exports.month_lines(readings(spark, root), 2024, 3).select("station", "timestamp_ms", "line")
+
+
+# --- reports that accompany the jobs above ----------------------------------
+
+def cleaning_removals_per_file(spark, root):
+    """Rows in, removed by the IQR stage and by the Hampel stage, per file."""
+    r = outliers.removed_per_stage(readings(spark, root))
+    return r.select("station", "source_file", "rows_in", "removed_iqr", "removed_hampel")
+
+
+def iqr_removed_per_file(spark, root):
+    """Finite rows and rows outside the IQR fences (multiplier 3), per file."""
+    x = outliers.iqr_filter(readings(spark, root), flag="kept")
+    return x.groupBy("station", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("kept")).alias("removed"))
+
+
+def import_file_totals(spark, root):
+    """Files processed, records kept and outliers removed over the per-file import summary."""
+    return imports.summary_totals(imports.import_file_summary(log_lines(spark, root), import_requests(spark, root)))
+
+
+def legacy_selection_summary(spark, root):
+    """Count, minimum and maximum level of the legacy 2023 selection, per station."""
+    return charts.selection_summary(readings(spark, root), "2023-01-01", "2023-12-31")
+
+
+def development_chart_summary(spark, root):
+    """Rows returned and readings behind the development chart series, per station."""
+    return charts.dev_summary(development_chart_series(spark, root))
+
+
+def replaced_store_file_summary(spark, root):
+    """Per file entry of every request: failure, raw, kept and removed rows of the replacing import."""
+    _, per_entry = imports.replace_import(readings(spark, root), log_lines(spark, root), import_requests(spark, root))
+    return per_entry.select("request_id", "pos", "path", "failed", "raw_rows", "kept_rows", "removed_rows")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.sources.importlog import latest_status
-from gaugeflow.sources.logs import GAUGE_ROOT, base_name, file_status, parse_strict
+from gaugeflow.config import FLOOR_MS
+from gaugeflow.sources.logs import GAUGE_ROOT, base_name, station_of, strict_candidates
 
 READINGS_DIR = "readings"
 LOG_DIR = "ingest_log"
@@ -63,10 +64,16 @@ def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame,
         if done is not None:
             loaded = done.where((F.col("batch_id") != batch_id) & (F.col("status") == "ready")).select("path")
             lines = lines.join(loaded, "path", "left_anti")
-        lines = lines.persist()
+        # One strict verdict per line, reused by the status and the rows.
+        verdicts = strict_candidates(lines).persist()
         try:
-            status = file_status(lines)
-            rows = parse_strict(lines, root)
+            status = verdicts.groupBy("path").agg(
+                F.max("bad_time").alias("failed"),
+                F.min(F.when(F.col("bad_time"), F.col("line_no"))).alias("first_bad_line"))
+            ok = verdicts.where(F.col("candidate") & (F.col("timestamp_ms") > F.lit(FLOOR_MS)))
+            ok = ok.join(status.where("failed").select("path"), "path", "left_anti")
+            rows = ok.select(station_of(F.col("path"), root).alias("station"), "timestamp_ms", "level",
+                             base_name(F.col("path")).alias("source_file"), "path")
             counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("records_count"))
             log = status.join(counts, "path", "left").select(
                 "path", base_name(F.col("path")).alias("filename"),
@@ -84,7 +91,7 @@ def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame,
             (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(log_path))
         finally:
-            lines.unpersist()
+            verdicts.unpersist()
 
     return write_batch
 
@@ -97,7 +104,7 @@ def start_ingest(spark: SparkSession, lines_stream: DataFrame, import_log: DataF
     ``import_log`` the history as it stood when the stream started.
     """
     ready = latest_status(import_log).where(F.col("status") == "ready").select("filename")
-    ready = ready.persist()
+
     writer = lines_stream.writeStream.foreachBatch(make_batch_writer(spark, out_dir, ready, root))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
