@@ -8,13 +8,14 @@ recomputed when the run is restarted after a stop.  Steps, in order:
 
 1. ``staged``: the incoming rows kept after cleaning, with their file entry;
 2. ``files``: one row per file entry (failure, raw, kept and removed rows);
-3. ``months``: the new content of every month touched by an effective file,
+3. ``touched`` and ``months``: the months overlapped by an effective file, and the new content of every month touched by an effective file,
    computed from the stored rows and the staged rows;
 4. ``import_log``: ``indexing`` then ``ready`` (with count) or ``error`` per
    file entry, ready to append to the import log.
 
 Readers combine the untouched months of the previous store with the new
-months (:func:`read_store` with several folders).
+months (:func:`read_store` with several folders and the ``touched`` list, so
+a month emptied by the import disappears).
 """
 
 from __future__ import annotations
@@ -44,16 +45,23 @@ def write_store(df: DataFrame, path: str) -> None:
      .write.partitionBy("month").mode("errorifexists").parquet(path))
 
 
-def read_store(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more store folders (later folders replace the months they hold)."""
+def read_store(spark: SparkSession, *paths: str, touched: DataFrame | None = None) -> DataFrame:
+    """Read one or more store folders; later folders replace the months they hold.
+
+    With ``touched`` (a ``month`` column, as written by :class:`ImportRun`),
+    those months of the older folders are replaced even where the newer folder
+    has no rows left for them, so a month emptied by an import disappears.
+    """
     from pyspark.sql import types as T
 
     schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField("month", T.StringType())])
     frames = [spark.read.schema(schema).parquet(p) for p in paths]
     out = frames[-1]
     for older in reversed(frames[:-1]):
-        newer_months = out.select("month").distinct()
-        out = out.unionByName(older.join(newer_months, "month", "left_anti"))
+        replaced = out.select("month").distinct()
+        if touched is not None:
+            replaced = replaced.unionByName(touched.select("month")).distinct()
+        out = out.unionByName(older.join(replaced, "month", "left_anti"))
     return out.select(*STORE_COLUMNS)
 
 
@@ -130,7 +138,7 @@ class ImportRun:
         staged = self._step("staged", lambda: compute()["incoming"])
         files = self._step("files", lambda: compute()["per_entry"])
         effective = files.where(~F.col("failed") & (F.col("kept_rows") >= 1))
-        months = touched_months(effective.select("lo", "hi"))
+        months = self._step("touched", lambda: touched_months(effective.select("lo", "hi")))
 
         def new_months():
             extents = effective.select("station", "lo", "hi", "seq")
@@ -140,5 +148,5 @@ class ImportRun:
 
         written = self._step("months", new_months, partition_by="month")
         log = self._step("import_log", lambda: import_log_rows(files))
-        return {"staged": staged, "files": files, "months": written, "import_log": log,
+        return {"staged": staged, "files": files, "touched": months, "months": written, "import_log": log,
                 "totals": imports.request_totals(files)}

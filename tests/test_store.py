@@ -22,7 +22,7 @@ def test_import_run_rewrites_touched_months_and_resumes(spark, sf001):
     lines, reqs = log_lines(spark, sf001), import_requests(spark, sf001)
     run = ImportRun(spark, f"{work}/run")
     out = run.run(read_store(spark, f"{work}/store"), lines, reqs)
-    merged = read_store(spark, f"{work}/store", run.folders["months"])
+    merged = read_store(spark, f"{work}/store", run.folders["months"], touched=out["touched"])
     final, _ = imports.replace_import(stored, lines, reqs)
     assert _rows(merged) == _rows(final)
     log = out["import_log"]
