@@ -92,12 +92,13 @@ SELECT station, timestamp, timestamp / 1000.0 AS time_s, mean, std, mean + std A
 """
 
 
-def _marked(bucket: str, width: int, threshold: int, max_fill: int, label: str, keys: str = "station") -> str:
+def _marked(bucket: str, width: int, threshold: int, max_fill: int, label: str, keys: str = "station",
+            where: str = "TRUE") -> str:
     return f"""
 WITH s AS (
   SELECT {keys}, {bucket} AS timestamp, avg(level) AS mean, stddev_samp(level) AS std,
          min(level) AS min, max(level) AS max, count(*) AS count
-  FROM gauge_readings WHERE {_VALID} GROUP BY ALL),
+  FROM gauge_readings WHERE {_VALID} AND {where} GROUP BY ALL),
 g AS (SELECT {keys}, timestamp AS c, lag(timestamp) OVER (PARTITION BY {keys} ORDER BY timestamp) AS p FROM s),
 sh AS (SELECT {keys}, p, unnest(range(1, CAST(ceil((c - p) / {width}) AS BIGINT))) AS i
        FROM g WHERE c - p > {threshold} AND c - p <= {max_fill}),
@@ -343,6 +344,43 @@ FROM gauge_readings WHERE {_VALID}
 """
 
 
+HOURLY_EXPORT_SERIES = _marked(_BUCKETS["hour"], 3600000, 5400000, 7200000, "%d.%m.%y %H:%M",
+                               where="timestamp_ms BETWEEN 1609459200000 AND 1767225600000")
+
+_SURVIVORS = f"""
+WITH p AS ({FILE_LEVEL_PROFILE}),
+s AS (SELECT g.* FROM gauge_readings g JOIN p USING (station, source_file)
+      WHERE isfinite(g.level) AND g.level BETWEEN p.lower AND p.upper),
+r AS (SELECT *, median(level) {_FILE_FRAME} AS m, mad(level) {_FILE_FRAME} AS d FROM s)
+SELECT timestamp_ms, level, source_file, station FROM r WHERE d = 0 OR abs(level - m) <= 3 * d
+"""
+
+TWO_STAGE_CLEANED_READINGS = _SURVIVORS
+
+CLEANED_TEN_MINUTE_STATISTICS = f"""
+WITH c AS ({_SURVIVORS})
+SELECT station, timestamp_ms // 600000 * 600000 AS timestamp, avg(level) AS mean, stddev_samp(level) AS std,
+       min(level) AS min, max(level) AS max, count(*) AS count
+FROM c WHERE timestamp_ms > 946684800000 GROUP BY ALL
+"""
+
+_STATION_FRAME = ("OVER (PARTITION BY station ORDER BY timestamp_ms, level, source_file "
+                  "ROWS BETWEEN 50 PRECEDING AND 50 FOLLOWING)")
+
+STATION_HAMPEL_READINGS = f"""
+WITH r AS (SELECT *, median(level) {_STATION_FRAME} AS m, mad(level) {_STATION_FRAME} AS d
+           FROM gauge_readings WHERE {_VALID})
+SELECT timestamp_ms, level, source_file, station FROM r WHERE d = 0 OR abs(level - m) <= 3 * d
+"""
+
+RECENT_TEN_MINUTE_CHART = CHART_SERIES.replace(
+    f"FROM gauge_readings WHERE {_VALID} AND {_CHART_RANGE} GROUP BY ALL",
+    f"""FROM (SELECT g.* FROM gauge_readings g JOIN (
+              SELECT station, epoch_ms(CAST(CAST(make_timestamp(max(timestamp_ms) * 1000) AS DATE) AS TIMESTAMP)) AS e
+              FROM gauge_readings WHERE {_VALID} GROUP BY station) x USING (station)
+            WHERE {_VALID} AND g.timestamp_ms BETWEEN x.e - 2592000000 AND x.e + 86400000) GROUP BY ALL""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name (see :mod:`gaugeflow.plans.jobs`)."""
     return {name.lower(): value for name, value in globals().items()

@@ -54,6 +54,11 @@ CASES = {
     "files_to_load": S.FILES_TO_LOAD,
     "all_month_log_lines": S.ALL_MONTH_LOG_LINES,
     "march_2024_log_lines": S.MARCH_2024_LOG_LINES,
+    "hourly_export_series": S.HOURLY_EXPORT_SERIES,
+    "two_stage_cleaned_readings": S.TWO_STAGE_CLEANED_READINGS,
+    "cleaned_ten_minute_statistics": S.CLEANED_TEN_MINUTE_STATISTICS,
+    "station_hampel_readings": S.STATION_HAMPEL_READINGS,
+    "recent_ten_minute_chart": S.RECENT_TEN_MINUTE_CHART,
 }
 
 
