@@ -7,10 +7,12 @@ Every batch is handled by ``foreachBatch``:
 1. drop paths whose base name was ``ready`` before the stream started, and
    paths this stream has already loaded (from its own ingest log);
 2. parse the rest strictly; a failing file appends nothing;
-3. append the rows to the readings output and one status row per file to
-   the ingest log, both partitioned by batch id and written with dynamic
-   partition overwrite, so a batch replayed after a failure rewrites its
-   own output instead of duplicating it.
+3. append the rows to the readings output under ``(batch_id, attempt)``,
+   then append one status row per file to the ingest log with the same
+   keys.  The log row commits the attempt: readers keep only readings of
+   committed attempts, and a batch already committed is skipped when it is
+   replayed, so a stop at any point neither duplicates nor loses a file and
+   nothing is ever deleted.
 
 Progress lives in the query's checkpoint, so a stopped stream resumes where
 it left off without loading a file twice or losing one.
@@ -57,12 +59,17 @@ def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame,
     log_path = f"{out_dir}/{LOG_DIR}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        import uuid
+
+        done = _read_optional(spark, log_path)
+        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        attempt = uuid.uuid4().hex
         lines = batch.select("path", "line_no", "line")
         lines = lines.withColumn("_base", base_name(F.col("path"))).join(
             ready_names.select(F.col("filename").alias("_base")), "_base", "left_anti").drop("_base")
-        done = _read_optional(spark, log_path)
         if done is not None:
-            loaded = done.where((F.col("batch_id") != batch_id) & (F.col("status") == "ready")).select("path")
+            loaded = done.where(F.col("status") == "ready").select("path")
             lines = lines.join(loaded, "path", "left_anti")
         # One strict verdict per line, reused by the status and the rows.
         verdicts = strict_candidates(lines).persist()
@@ -84,12 +91,10 @@ def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame,
                 .alias("error_msg"),
                 F.current_timestamp().alias("imported_at"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
-            out = rows.select("station", "timestamp_ms", "level", "source_file",
-                              F.lit(batch_id).cast("long").alias("batch_id"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(readings_path))
-            (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(log_path))
+            keys = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
+            out = rows.select("station", "timestamp_ms", "level", "source_file", *keys)
+            out.write.mode("append").partitionBy("batch_id", "attempt").parquet(readings_path)
+            log.select("*", keys[1]).write.mode("append").parquet(log_path)
         finally:
             verdicts.unpersist()
 
@@ -112,13 +117,16 @@ def start_ingest(spark: SparkSession, lines_stream: DataFrame, import_log: DataF
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows appended by the stream so far."""
+    """Rows appended by committed batches of the stream so far."""
     from gaugeflow.sources.tables import READINGS_SCHEMA
 
+    cols = ("station", "timestamp_ms", "level", "source_file")
     df = _read_optional(spark, f"{out_dir}/{READINGS_DIR}")
-    if df is None:
-        return spark.createDataFrame([], READINGS_SCHEMA).select("station", "timestamp_ms", "level", "source_file")
-    return df.select("station", "timestamp_ms", "level", "source_file")
+    log = _read_optional(spark, f"{out_dir}/{LOG_DIR}")
+    if df is None or log is None:
+        return spark.createDataFrame([], READINGS_SCHEMA).select(*cols)
+    committed = log.select("batch_id", "attempt").distinct()
+    return df.join(committed, ["batch_id", "attempt"], "left_semi").select(*cols)
 
 
 def ingest_log(spark: SparkSession, out_dir: str) -> DataFrame:
