@@ -381,6 +381,22 @@ RECENT_TEN_MINUTE_CHART = CHART_SERIES.replace(
             WHERE {_VALID} AND g.timestamp_ms BETWEEN x.e - 2592000000 AND x.e + 86400000) GROUP BY ALL""")
 
 
+DEVELOPMENT_CHART_SERIES = f"""
+WITH m AS (
+  SELECT station, timestamp_ms // 60000 * 60000 AS t, avg(level) AS mean, stddev_samp(level) AS std,
+         min(level) AS min, max(level) AS max, count(*) AS count
+  FROM gauge_readings WHERE {_VALID} AND {_CHART_RANGE} GROUP BY ALL),
+b AS (SELECT station, t // 600000 * 600000 AS timestamp, avg(mean) AS mean, coalesce(stddev_samp(std), 0.0) AS std,
+             min(min) AS min, max(max) AS max, CAST(sum(count) AS BIGINT) AS count FROM m GROUP BY 1, 2),
+g AS (SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY station ORDER BY timestamp) AS d FROM b),
+r AS (SELECT station, timestamp AS o, 1 AS kind, strftime(make_timestamp(timestamp * 1000), '%Y-%m-%dT%H:%M:%S')
+             AS datetime, timestamp, mean, std, min, max, count FROM g
+      UNION ALL SELECT station, timestamp, 0, '', NULL, NULL, NULL, NULL, NULL, 0 FROM g WHERE d > 900000)
+SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY o, kind) - 1 AS INTEGER) AS position,
+       datetime, timestamp, mean, std, min, max, count FROM r
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name (see :mod:`gaugeflow.plans.jobs`)."""
     return {name.lower(): value for name, value in globals().items()

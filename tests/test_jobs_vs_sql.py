@@ -59,6 +59,7 @@ CASES = {
     "cleaned_ten_minute_statistics": S.CLEANED_TEN_MINUTE_STATISTICS,
     "station_hampel_readings": S.STATION_HAMPEL_READINGS,
     "recent_ten_minute_chart": S.RECENT_TEN_MINUTE_CHART,
+    "development_chart_series": S.DEVELOPMENT_CHART_SERIES,
 }
 
 
