@@ -105,3 +105,15 @@ def test_byte_order_mark_only_on_first_line(spark):
     assert logs.parse_strict(df).count() == 1
     assert logs.parse_lenient(df).count() == 1
     assert logs.parse_lenient(df, legacy=True).count() == 0
+
+
+def test_read_log_files_numbers_lines(spark, tmp_path):
+    folder = tmp_path / "TG9" / "L0"
+    folder.mkdir(parents=True)
+    # A made-up log file with a comment and two readings.
+    (folder / "a b.dat").write_text("# logger\n05.03.2021 08:00:00.250 -900\n05.03.2021 08:00:00.450 -901\n",
+                                    encoding="utf-8")
+    df = logs.read_log_files(spark, str(folder))
+    rows = sorted((r["line_no"], r["line"]) for r in df.collect())
+    assert rows == [(1, "# logger"), (2, "05.03.2021 08:00:00.250 -900"), (3, "05.03.2021 08:00:00.450 -901")]
+    assert df.first()["path"].endswith("a b.dat") or "a%20b.dat" in df.first()["path"]

@@ -57,3 +57,19 @@ def test_stride_boundaries(spark, n, step, last_copies, distinct):
     assert sorted(got["position"]) == list(range(min(n, 10000)))
     assert got["timestamp"].nunique() == distinct
     assert (got["timestamp"] == (n - 1) * 1000).sum() == last_copies
+
+
+@pytest.mark.parametrize("method", ["stride", "even"])
+def test_downsample_any_series_matches_model(spark, method):
+    from gaugeflow.operators.downsample import downsample
+    from gaugeflow.operators.ordering import block_of
+
+    # Two made-up series of different lengths, one above and one below the target.
+    df = spark.range(2500).select(F.when(F.col("id") < 2300, "A").otherwise("B").alias("k"),
+                                  (F.col("id") * 7).alias("t"))
+    got = downsample(df, ["k"], ["t"], block_of("t", 700), target=1000, method=method).toPandas()
+    pick = stride_rows if method == "stride" else even_rows
+    for k, n, base in (("A", 2300, 0), ("B", 200, 2300)):
+        g = got[got["k"] == k].sort_values("position")
+        assert list(g["position"]) == list(range(min(n, 1000)))
+        assert list(g["t"]) == [(base + r) * 7 for r in pick(n, 1000)]
