@@ -40,3 +40,14 @@ def parse_decimal(text: Column) -> Column:
 def log_line(t: Column | str, level: Column | str) -> Column:
     """``dd.MM.yyyy HH:mm:ss.SSS level`` with the level to six decimals, as loggers write it."""
     return F.format_string("%s %.6f", fmt(t, "dd.MM.yyyy HH:mm:ss.SSS"), col_of(level))
+
+
+def nan_to_null(x: Column | str) -> Column:
+    """NaN becomes null; other values pass through."""
+    x = col_of(x)
+    return F.when(~F.isnan(x), x)
+
+
+def std_or_zero(std: Column | str) -> Column:
+    """A bucket's missing standard deviation (one reading) reported as 0.0."""
+    return F.coalesce(nan_to_null(std), F.lit(0.0))

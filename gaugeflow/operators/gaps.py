@@ -187,3 +187,14 @@ def break_markers(series: DataFrame, keys: Sequence[str], threshold: int | Colum
     rows = F.when(F.col("diff") > _lit(threshold), F.array(gap, this)).otherwise(F.array(this))
     return x.select(*keys, F.col(t).alias("_order"), F.explode(rows).alias("_r")).select(
         *keys, "_order", "_r.*")
+
+
+def trim_trailing_empty(series: DataFrame, keys: Sequence[str], t: str = "timestamp") -> DataFrame:
+    """Drop rows after the last bucket with a non-null mean, per series.
+
+    Markers never end a series, so this only removes buckets whose every
+    reading had no value.  The cut-off table has one row per series.
+    """
+    keys = list(keys)
+    last = series.groupBy(*keys).agg(F.max(F.when(F.col("mean").isNotNull(), F.col(t))).alias("_last"))
+    return series.join(last, keys, "inner").where(F.col(t) <= F.col("_last")).drop("_last")

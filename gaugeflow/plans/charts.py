@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import CHART_POINT_CAP, DAY_MS, FLOOR_MS, materialize
 from gaugeflow.functions.buckets import (
     THINNED, WIDTHS, bucket_start, gap_rule, gap_rule_cols, label, normalize_frequency)
-from gaugeflow.functions.levels import is_finite
+from gaugeflow.functions.levels import is_finite, std_or_zero
 from gaugeflow.functions.timecols import date_to_ms, iso_label, parse_date_param
 from gaugeflow.operators.gaps import break_markers, mark_and_thin, mark_gaps, mark_gaps_for, series_block
 from gaugeflow.operators.ordering import block_of, with_row_index
@@ -107,7 +107,7 @@ def dev_series(readings: DataFrame, start: str, end: str, keys: Sequence[str] =
     """
     keys = list(keys)
     sel = valid_readings(between_dates(readings, start, end))
-    ten = rollup_minutes(sel, keys).withColumn("std", F.coalesce(F.col("std"), F.lit(0.0)))
+    ten = rollup_minutes(sel, keys).withColumn("std", std_or_zero("std"))
     ten = ten.withColumn("datetime", iso_label("timestamp"))
     ten = ten.select(*keys, "datetime", "timestamp", "mean", "std", "min", "max", "count")
     x = break_markers(ten, keys, break_after_ms, 600_000)

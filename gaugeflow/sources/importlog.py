@@ -68,3 +68,26 @@ def files_to_load(requests: DataFrame, log: DataFrame) -> DataFrame:
     x = paths.join(cur, "base_name", "left")
     return x.select("path", "base_name", "status",
                     F.coalesce(F.col("status") != "ready", F.lit(True)).alias("load"))
+
+
+def write_compacted_log(log: DataFrame, path: str) -> None:
+    """Write the current state per file name as its own table (one row per name)."""
+    latest_status(log).write.mode("errorifexists").parquet(path)
+
+
+def load_log_rows(loaded: DataFrame, started_at: Column) -> DataFrame:
+    """``indexing`` then ``ready`` rows for the files an append-once import loaded.
+
+    ``loaded`` has ``base_name``, ``records_count`` and ``seq`` (entry order);
+    ``started_at`` is the run's start time.  Rows are a microsecond apart in
+    entry order, so the latest row of each name is its ``ready`` row.
+    """
+    at = F.timestamp_add("MICROSECOND", F.col("seq.pos") * 2, started_at)
+    base = loaded.select(F.col("base_name").alias("filename"), "records_count", at.alias("_at"))
+    indexing = base.select("filename", F.lit("indexing").alias("status"),
+                           F.lit(None).cast("long").alias("records_count"),
+                           F.lit(None).cast("string").alias("error_msg"), F.col("_at").alias("imported_at"))
+    ready = base.select("filename", F.lit("ready").alias("status"), F.col("records_count").cast("long"),
+                        F.lit(None).cast("string").alias("error_msg"),
+                        F.timestamp_add("MICROSECOND", F.lit(1), F.col("_at")).alias("imported_at"))
+    return indexing.unionByName(ready)

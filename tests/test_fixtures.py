@@ -140,3 +140,20 @@ def test_hampel_chunks_do_not_change_results(spark, chunk):
     base = outliers.rolling_median_mad(df, half_window=3, chunk_rows=1000).orderBy("row_index").collect()
     got = outliers.rolling_median_mad(df, half_window=3, chunk_rows=chunk).orderBy("row_index").collect()
     assert [(r["median"], r["mad"]) for r in got] == [(r["median"], r["mad"]) for r in base]
+
+
+def test_trailing_empty_buckets_are_trimmed(spark):
+    from gaugeflow.operators.gaps import trim_trailing_empty
+
+    rows = [("S", 1, 1.0), ("S", 2, None), ("S", 3, 2.0), ("S", 4, None), ("S", 5, None), ("T", 1, None)]
+    df = spark.createDataFrame(rows, "station string, timestamp long, mean double")
+    got = sorted((r["station"], r["timestamp"]) for r in trim_trailing_empty(df, ["station"]).collect())
+    assert got == [("S", 1), ("S", 2), ("S", 3)]
+
+
+def test_nan_to_null_and_std_or_zero(spark):
+    from gaugeflow.functions.levels import nan_to_null, std_or_zero
+
+    df = spark.createDataFrame([(float("nan"),), (None,), (1.5,)], "x double")
+    got = [(r[0], r[1]) for r in df.select(nan_to_null("x"), std_or_zero("x")).collect()]
+    assert got == [(None, 0.0), (None, 0.0), (1.5, 1.5)]
