@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.config import materialize
 from gaugeflow.functions.buckets import gap_rule
 from gaugeflow.operators.ordering import block_of, previous_in_order, with_row_index
 
@@ -128,6 +129,9 @@ def mark_and_thin(series: DataFrame, keys: Sequence[str], width: int | Column, t
     other = [c for c in series.columns if c not in keys]
     x = with_previous(series, keys, width, t)
     x = x.withColumn("_m", marker_count(F.col("diff"), width, threshold, max_fill))
+    # The numbering reads these rows twice (block totals and running counts);
+    # saving them once keeps the previous-bucket step from running twice.
+    x = materialize(x)
     x = with_row_index(x, keys, [t], series_block(t, width), out="_p", total="_n", weight=F.col("_m") + 1)
     lo, hi, n = F.col("_p") - F.col("_m"), F.col("_p"), F.col("_n")
     T = F.lit(int(target)).cast("long")

@@ -36,20 +36,16 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], t: str, block: Column,
     ``block`` groups rows into contiguous time blocks (it must be
     non-decreasing in ``t``).  The first row of a block takes the last value
     of the nearest earlier non-empty block; the series' first row gets null.
-    The per-block table is cut from the same windowed rows, so the input is
-    shuffled once and that shuffle is reused.
+    The per-block table is a partial aggregate of the input (one row per
+    block), so the window's sort runs once.
     """
     keys = list(keys)
     x = df.withColumn("_blk", F.coalesce(block, F.lit(0).cast("long")))
-    inside = _by(keys, "_blk")
-    x = x.withColumns({
-        out: F.lag(t).over(inside.orderBy(t)),
-        "_rn": F.row_number().over(inside.orderBy(F.col(t).desc())),
-    })
-    last = x.where(F.col("_rn") == 1).select(*keys, "_blk", F.col(t).alias("_blk_last"))
+    last = x.groupBy(*keys, "_blk").agg(F.max(t).alias("_blk_last"))
     last = last.select(*keys, "_blk", F.lag("_blk_last").over(_by(keys).orderBy("_blk")).alias("_prev_last"))
+    x = x.withColumn(out, F.lag(t).over(_by(keys, "_blk").orderBy(t)))
     x = x.join(last, [*keys, "_blk"], "inner")
-    return x.withColumn(out, F.coalesce(F.col(out), F.col("_prev_last"))).drop("_blk", "_prev_last", "_rn")
+    return x.withColumn(out, F.coalesce(F.col(out), F.col("_prev_last"))).drop("_blk", "_prev_last")
 
 
 def with_row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
@@ -58,35 +54,27 @@ def with_row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     ``block`` must be non-decreasing in ``order``.  Rows are numbered inside
     ``(series, block)``; each block's offset is the running count of earlier
-    blocks from a one-row-per-block table cut from the same windowed rows.
-    With ``total`` the series' row count is added too.  With ``weight`` (a
+    blocks from a one-row-per-block partial aggregate of the input.  With
+    ``total`` the series' row count is added too.  With ``weight`` (a
     non-negative integer per row) each row stands for that many consecutive
     positions and ``out`` is the position of its last one.
     """
     keys = list(keys)
     x = df.withColumn("_blk", F.coalesce(block, F.lit(0).cast("long")))
-    inside = _by(keys, "_blk")
-    if weight is None:
-        running, size = F.row_number().over(inside.orderBy(*order)), F.count(F.lit(1)).over(inside)
-        first = F.col("_rn") == 1
-        x = x.withColumns({"_rn": running, "_cnt": size})
-    else:
-        ordered = inside.orderBy(*order)
-        x = x.withColumns({
-            "_wt": weight.cast("long"),
-            "_first": F.row_number().over(ordered),
-        })
-        x = x.withColumns({
-            "_rn": F.sum("_wt").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_cnt": F.sum("_wt").over(inside),
-        })
-        first = F.col("_first") == 1
-    counts = x.where(first).select(*keys, "_blk", "_cnt")
+    if weight is not None:
+        x = x.withColumn("_wt", weight.cast("long"))
+    size = F.count(F.lit(1)) if weight is None else F.sum("_wt")
+    counts = x.groupBy(*keys, "_blk").agg(size.alias("_cnt"))
     earlier = _by(keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     cols = [*keys, "_blk", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off")]
     if total:
         cols.append(F.sum("_cnt").over(_by(keys)).alias(total))
     counts = counts.select(*cols)
+    ordered = _by(keys, "_blk").orderBy(*order)
+    if weight is None:
+        x = x.withColumn("_rn", F.row_number().over(ordered))
+    else:
+        x = x.withColumn("_rn", F.sum("_wt").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     x = x.join(counts, [*keys, "_blk"], "inner")
     x = x.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long"))
-    return x.drop("_blk", "_off", "_rn", "_cnt", "_wt", "_first")
+    return x.drop("_blk", "_off", "_rn", "_wt")
