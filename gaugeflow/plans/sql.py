@@ -397,6 +397,46 @@ SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY o, kind) -
 """
 
 
+_STRICT_VERDICTS = r"""
+WITH l AS (SELECT path, line_no,
+                  CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END AS text
+           FROM log_lines),
+f AS (SELECT path, line_no, string_split(text, ' ') AS p FROM l),
+c AS (SELECT path, line_no, p[1] AS d, p[2] AS t, CAST(p[3] AS DOUBLE) AS level FROM f
+      WHERE len(p) = 3 AND p[1] <> ''
+        AND regexp_full_match(p[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST(p[3] AS DOUBLE))),
+x AS (SELECT *, CASE WHEN regexp_full_match(d, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+                      AND regexp_full_match(t, '[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+                     THEN try_strptime(d || ' ' || t, '%d.%m.%Y %H:%M:%S.%g') END AS ts FROM c),
+bad AS (SELECT path, min(line_no) AS first_bad FROM x WHERE ts IS NULL GROUP BY path)
+"""
+
+STRICT_SCAN = _STRICT_VERDICTS + """
+SELECT path, line_no, regexp_extract(path, '/data/gauges/([^/]+)/', 1) AS station,
+       regexp_extract(path, '[^/]*$') AS source_file, epoch_ms(ts) AS timestamp_ms, level
+FROM x WHERE ts IS NOT NULL AND epoch_ms(ts) > 946684800000 AND path NOT IN (SELECT path FROM bad)
+"""
+
+INCOMING_FILE_EXTENTS = f"""
+WITH s AS ({STRICT_SCAN})
+SELECT path, any_value(station) AS station, any_value(source_file) AS source_file,
+       min(timestamp_ms) AS min_ts, max(timestamp_ms) AS max_ts, count(*) AS row_count
+FROM s GROUP BY path
+"""
+
+REQUESTED_FILE_STATUS = _STRICT_VERDICTS + """,
+p AS (SELECT DISTINCT unnest(files) AS path FROM import_requests),
+n AS (SELECT path, count(*) AS line_count FROM log_lines GROUP BY path),
+ok AS (SELECT path, count(*) AS parsed FROM x WHERE ts IS NOT NULL AND epoch_ms(ts) > 946684800000 GROUP BY path)
+SELECT p.path, coalesce(n.line_count, 0) AS line_count, n.line_count IS NULL AS empty,
+       bad.path IS NOT NULL AS failed,
+       CASE WHEN bad.path IS NOT NULL THEN 0 ELSE coalesce(ok.parsed, 0) END AS parsed_rows,
+       bad.first_bad AS first_bad_line
+FROM p LEFT JOIN n USING (path) LEFT JOIN bad USING (path) LEFT JOIN ok USING (path)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name (see :mod:`gaugeflow.plans.jobs`)."""
     return {name.lower(): value for name, value in globals().items()

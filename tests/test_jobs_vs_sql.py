@@ -60,6 +60,9 @@ CASES = {
     "station_hampel_readings": S.STATION_HAMPEL_READINGS,
     "recent_ten_minute_chart": S.RECENT_TEN_MINUTE_CHART,
     "development_chart_series": S.DEVELOPMENT_CHART_SERIES,
+    "strict_scan": S.STRICT_SCAN,
+    "incoming_file_extents": S.INCOMING_FILE_EXTENTS,
+    "requested_file_status": S.REQUESTED_FILE_STATUS,
 }
 
 
