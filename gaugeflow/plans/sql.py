@@ -437,6 +437,20 @@ FROM p LEFT JOIN n USING (path) LEFT JOIN bad USING (path) LEFT JOIN ok USING (p
 """
 
 
+REQUESTED_FILE_SUMMARY = f"""
+WITH s AS ({STRICT_SCAN}),
+q AS (SELECT path, count(*) AS raw_rows, quantile_cont(level, 0.25) AS q1, quantile_cont(level, 0.75) AS q3
+      FROM s GROUP BY path),
+k AS (SELECT s.path, count(*) AS kept_rows FROM s JOIN q USING (path)
+      WHERE s.level BETWEEN q.q1 - 3 * (q.q3 - q.q1) AND q.q3 + 3 * (q.q3 - q.q1) GROUP BY s.path),
+f AS (SELECT path, failed FROM ({REQUESTED_FILE_STATUS}))
+SELECT f.path, CASE WHEN f.failed THEN 'error' ELSE 'ready' END AS status,
+       coalesce(q.raw_rows, 0) AS raw_rows, coalesce(k.kept_rows, 0) AS kept_rows,
+       coalesce(q.raw_rows, 0) - coalesce(k.kept_rows, 0) AS removed_rows
+FROM f LEFT JOIN q USING (path) LEFT JOIN k USING (path)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name (see :mod:`gaugeflow.plans.jobs`)."""
     return {name.lower(): value for name, value in globals().items()

@@ -63,6 +63,7 @@ CASES = {
     "strict_scan": S.STRICT_SCAN,
     "incoming_file_extents": S.INCOMING_FILE_EXTENTS,
     "requested_file_status": S.REQUESTED_FILE_STATUS,
+    "requested_file_summary": S.REQUESTED_FILE_SUMMARY,
 }
 
 
