@@ -109,39 +109,6 @@ def _median_and_mad(win: Column) -> Column:
     return F.get(F.transform(F.array(win), with_median), 0)
 
 
-def _frame_stats(levels, h: int, home, with_mad: bool):
-    """Median (and MAD) of frames ``i-h .. i+h`` of a sorted chunk, for home rows.
-
-    ``levels`` holds the chunk's rows in order, including the halo rows of
-    the neighbouring chunks; frames are cut at the array's ends, which are
-    the series' ends wherever no halo exists.
-    """
-    import numpy as np
-    from numpy.lib.stride_tricks import sliding_window_view
-
-    n = len(levels)
-    med = np.full(n, np.nan)
-    mad = np.full(n, np.nan)
-    width = 2 * h + 1
-    full = np.zeros(n, dtype=bool)
-    if n >= width:
-        full[h:n - h] = True
-    full &= home
-    if full.any():
-        frames = sliding_window_view(levels, width)[np.nonzero(full)[0] - h]
-        m = np.median(frames, axis=1)
-        med[full] = m
-        if with_mad:
-            mad[full] = np.median(np.abs(frames - m[:, None]), axis=1)
-    for i in np.nonzero(home & ~full)[0]:
-        w = levels[max(i - h, 0):min(i + h, n - 1) + 1]
-        m = np.median(w)
-        med[i] = m
-        if with_mad:
-            mad[i] = np.median(np.abs(w - m))
-    return med, mad
-
-
 def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_window: int = 50,
                        order: Sequence[str] = ORDER, with_mad: bool = True, level: str = "level",
                        t: str = "timestamp_ms", chunk_rows: int | None = None,
@@ -196,12 +163,46 @@ def _rolling_arrow(x: DataFrame, keys: list[str], h: int, with_mad: bool, level:
     out_schema = T.StructType(out_fields)
     names = [f.name for f in base]
 
+    # Everything the executors run is defined here, so it is shipped with the
+    # task and needs no import of this package on the workers.
+    def frame_stats(levels, home):
+        """Median (and MAD) of frames ``i-h .. i+h`` of a sorted chunk, for home rows.
+
+        ``levels`` holds the chunk's rows in order, including the halo rows of
+        the neighbouring chunks; frames are cut at the array's ends, which are
+        the series' ends wherever no halo exists.
+        """
+        import numpy as np
+        from numpy.lib.stride_tricks import sliding_window_view
+
+        n = len(levels)
+        med = np.full(n, np.nan)
+        mad = np.full(n, np.nan)
+        width = 2 * h + 1
+        full = np.zeros(n, dtype=bool)
+        if n >= width:
+            full[h:n - h] = True
+        full &= home
+        if full.any():
+            frames = sliding_window_view(levels, width)[np.nonzero(full)[0] - h]
+            m = np.median(frames, axis=1)
+            med[full] = m
+            if with_mad:
+                mad[full] = np.median(np.abs(frames - m[:, None]), axis=1)
+        for i in np.nonzero(home & ~full)[0]:
+            w = levels[max(i - h, 0):min(i + h, n - 1) + 1]
+            m = np.median(w)
+            med[i] = m
+            if with_mad:
+                mad[i] = np.median(np.abs(w - m))
+        return med, mad
+
     def per_chunk(pdf):
         import numpy as np
 
         pdf = pdf.sort_values("row_index", kind="stable")
         home = (pdf["_chunk"].to_numpy() == pdf["_home"].to_numpy())
-        med, mad = _frame_stats(pdf[level].to_numpy(dtype=np.float64), h, home, with_mad)
+        med, mad = frame_stats(pdf[level].to_numpy(dtype=np.float64), home)
         out = pdf.loc[home, names].copy()
         out["median"] = med[home]
         if with_mad:
