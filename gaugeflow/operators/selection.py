@@ -97,3 +97,13 @@ def last_days(df: DataFrame, keys: Sequence[str] = ("station",), days: int = 30,
     lo = date_to_ms(F.col("start_date"))
     hi = date_to_ms(F.col("end_date")) + F.lit(DAY_MS)
     return x.where(F.col(t).between(lo, hi))
+
+
+def drop_invalid(df: DataFrame, t: str = "timestamp_ms", level: str = "level") -> DataFrame:
+    """Drop rows with a missing time or level (what a failed parse leaves behind)."""
+    return df.dropna(subset=[t, level])
+
+
+def in_time_order(df: DataFrame, keys: Sequence[str] = ("station",), t: str = "timestamp_ms") -> DataFrame:
+    """Sort by series and time (a range-partitioned global sort)."""
+    return df.orderBy(*keys, t)

@@ -150,3 +150,10 @@ class ImportRun:
         log = self._step("import_log", lambda: import_log_rows(files))
         return {"staged": staged, "files": files, "touched": months, "months": written, "import_log": log,
                 "totals": imports.request_totals(files)}
+
+
+def append_store(df: DataFrame, path: str) -> None:
+    """Append readings to a store folder (creating it if missing), without de-duplication."""
+    x = df.select(*STORE_COLUMNS).withColumn("month", month_of())
+    (x.repartition("month", "station").sortWithinPartitions("month", "station", "timestamp_ms")
+     .write.partitionBy("month").mode("append").parquet(path))

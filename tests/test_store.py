@@ -31,3 +31,24 @@ def test_import_run_rewrites_touched_months_and_resumes(spark, sf001):
     again = ImportRun(spark, f"{work}/run").run(read_store(spark, f"{work}/store"), lines, reqs)
     assert again["months"].count() == out["months"].count()
     assert again["totals"].agg(F.sum("records_count")).first()[0] == out["totals"].agg(F.sum("records_count")).first()[0]
+
+
+def test_append_store_keeps_every_row(spark, sf001):
+    from gaugeflow.sources.store import append_store
+
+    work = tempfile.mkdtemp(prefix="append-")
+    part = readings(spark, sf001).where("station = 'TG00021'")
+    append_store(part, f"{work}/s")
+    append_store(part, f"{work}/s")
+    got = read_store(spark, f"{work}/s")
+    assert got.count() == 2 * part.count()
+    assert _rows(got) == Counter({k: 2 * v for k, v in _rows(part).items()})
+
+
+def test_drop_invalid_and_order(spark):
+    from gaugeflow.operators.selection import drop_invalid, in_time_order
+
+    df = spark.createDataFrame([("S", 3, 1.0), ("S", None, 1.0), ("S", 1, None), ("R", 2, 2.0), ("S", 2, 3.0)],
+                               "station string, timestamp_ms long, level double")
+    got = [(r["station"], r["timestamp_ms"]) for r in in_time_order(drop_invalid(df)).collect()]
+    assert got == [("R", 2), ("S", 2), ("S", 3)]
