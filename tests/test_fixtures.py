@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.buckets import bucket_start, gap_rule, period_end_label
 from gaugeflow.operators import outliers
