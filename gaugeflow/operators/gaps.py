@@ -22,9 +22,6 @@ from gaugeflow.operators.ordering import block_of, previous_in_order, with_row_i
 # window task sees).
 BLOCK_BUCKETS = 4096
 
-STAT_FIELDS = (("mean", "double"), ("std", "double"), ("min", "double"), ("max", "double"))
-
-
 def _lit(v: int | Column) -> Column:
     return v.cast("long") if isinstance(v, Column) else F.lit(int(v)).cast("long")
 
