@@ -71,3 +71,8 @@ def test_calendar_buckets_match_python(spark):
         assert r["end_month"] == ms(nxt - dt.timedelta(days=1))
         assert r["end_quarter"] == ms(q_next - dt.timedelta(days=1))
         assert r["end_year"] == ms(dt.date(d.year, 12, 31))
+
+
+def test_newest_buckets_are_cut_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.newest_ten_minute_buckets(spark, sf001))
+    assert plan.count("WindowGroupLimit") == 2
