@@ -109,7 +109,7 @@ def _median_and_mad(win: Column) -> Column:
     return F.get(F.transform(F.array(win), with_median), 0)
 
 
-def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_window: int = 50,
+def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_window: int | str = 50,
                        order: Sequence[str] = ORDER, with_mad: bool = True, level: str = "level",
                        t: str = "timestamp_ms", chunk_rows: int | None = None,
                        block_ms: int = RAW_BLOCK_MS, engine: str = "arrow") -> DataFrame:
@@ -118,7 +118,8 @@ def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_wind
     Adds ``row_index`` (0-based in ``order``), ``median`` and, with
     ``with_mad``, ``mad``: the median of ``|x - median|`` over the same frame,
     using that frame's own median (unscaled, no 1.4826).  Frames shrink at a
-    series' ends and ignore gaps in time.
+    series' ends and ignore gaps in time.  ``half_window`` may name a column
+    holding each series' own half-window (constant within a series).
 
     Spark has no median over an ordered row frame, so each halo-extended
     chunk is evaluated either with NumPy through ``applyInPandas``
@@ -128,12 +129,18 @@ def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_wind
     rows, so memory per task is bounded whatever the file size.
     """
     keys = list(keys)
-    h = int(half_window)
-    if h < 0:
+    per_series = isinstance(half_window, str)
+    if per_series and engine != "arrow":
+        raise ValueError("a per-series half_window needs engine='arrow'")
+    h = F.col(half_window).cast("long") if per_series else F.lit(int(half_window)).cast("long")
+    if not per_series and int(half_window) < 0:
         raise ValueError("half_window must be >= 0")
+    width = F.lit(2) * h + F.lit(1)
     if chunk_rows is None:
-        chunk_rows = max(4096, 2_000_000 // (2 * h + 1))
-    c = max(int(chunk_rows), 2 * h + 1)
+        c = F.greatest(F.lit(4096).cast("long"), F.floor(F.lit(2_000_000) / width).cast("long"))
+    else:
+        c = F.lit(int(chunk_rows)).cast("long")
+    c = F.greatest(c, width)
     x = with_row_index(df, keys, list(order), block_of(t, block_ms), out="row_index")
     idx = F.col("row_index")
     home = F.floor(idx / c).cast("long")
@@ -141,10 +148,11 @@ def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_wind
     after = F.floor((idx + h) / c).cast("long")
     x = x.withColumn("_home", home).withColumn("_chunk", F.explode(F.array_distinct(F.array(home, before, after))))
     if engine == "arrow":
-        return _rolling_arrow(x, keys, h, with_mad, level)
+        return _rolling_arrow(x, keys, half_window, with_mad, level)
     if engine != "sql":
         raise ValueError("engine must be arrow or sql")
-    frame = Window.partitionBy(*keys, "_chunk").orderBy("row_index").rowsBetween(-h, h)
+    hw = int(half_window)
+    frame = Window.partitionBy(*keys, "_chunk").orderBy("row_index").rowsBetween(-hw, hw)
     x = x.withColumn("_win", F.sort_array(F.collect_list(level).over(frame)))
     x = x.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
     if not with_mad:
@@ -153,7 +161,8 @@ def rolling_median_mad(df: DataFrame, keys: Sequence[str] = FILE_KEYS, half_wind
     return x.withColumns({"median": F.col("_mm.median"), "mad": F.col("_mm.mad")}).drop("_win", "_mm")
 
 
-def _rolling_arrow(x: DataFrame, keys: list[str], h: int, with_mad: bool, level: str) -> DataFrame:
+def _rolling_arrow(x: DataFrame, keys: list[str], half_window: int | str, with_mad: bool,
+                   level: str) -> DataFrame:
     from pyspark.sql import types as T
 
     base = [f for f in x.schema.fields if f.name not in ("_chunk", "_home")]
@@ -165,7 +174,7 @@ def _rolling_arrow(x: DataFrame, keys: list[str], h: int, with_mad: bool, level:
 
     # Everything the executors run is defined here, so it is shipped with the
     # task and needs no import of this package on the workers.
-    def frame_stats(levels, home):
+    def frame_stats(levels, home, h):
         """Median (and MAD) of frames ``i-h .. i+h`` of a sorted chunk, for home rows.
 
         ``levels`` holds the chunk's rows in order, including the halo rows of
@@ -202,7 +211,8 @@ def _rolling_arrow(x: DataFrame, keys: list[str], h: int, with_mad: bool, level:
 
         pdf = pdf.sort_values("row_index", kind="stable")
         home = (pdf["_chunk"].to_numpy() == pdf["_home"].to_numpy())
-        med, mad = frame_stats(pdf[level].to_numpy(dtype=np.float64), home)
+        h = int(pdf[half_window].iloc[0]) if isinstance(half_window, str) else int(half_window)
+        med, mad = frame_stats(pdf[level].to_numpy(dtype=np.float64), home, h)
         out = pdf.loc[home, names].copy()
         out["median"] = med[home]
         if with_mad:
