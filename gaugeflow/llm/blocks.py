@@ -43,8 +43,11 @@ def spread_out(payload: bytes) -> np.ndarray:
     return unpacked(payload)["x"].to_numpy(zero_copy_only=False)
 
 
-def to_blocks(docs: DataFrame) -> DataFrame:
-    """Save ``doc_id`` and ``text`` as rows (block, n_bytes, payload) of a few megabytes of text each."""
+def to_blocks(docs: DataFrame, note: Callable[[pa.Array], bytes | None] = lambda text: None) -> DataFrame:
+    """Save ``doc_id`` and ``text`` as rows (block, n_bytes, payload, note) of a few megabytes of text each.
+
+    ``note`` works out, once, what later steps need to know of a block's texts.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -52,12 +55,12 @@ def to_blocks(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text", BLOCK_BYTES):
                 size = len(text_bytes(part["text"])[0])
                 payload = packed(pa.RecordBatch.from_arrays([part["doc_id"], part["text"].cast(pa.large_string())], ["doc_id", "text"]))
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([size]), pa.array([payload], pa.binary())],
-                                                 ["block", "n_bytes", "payload"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([size]), pa.array([payload], pa.binary()),
+                                                  pa.array([note(part["text"])], pa.binary())], ["block", "n_bytes", "payload", "note"])
                 block += 1
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return saved(rows.mapInArrow(pack, "block long, n_bytes long, payload binary"), "blocks")
+    return saved(rows.mapInArrow(pack, "block long, n_bytes long, payload binary, note binary"), "blocks")
 
 
 def key_ranges(blocks: DataFrame, bytes_per_text_byte: float) -> int:

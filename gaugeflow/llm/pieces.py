@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from gaugeflow.llm.storage import table
-from gaugeflow.llm.words import STEP, mixed, powers, slices, text_bytes
+from gaugeflow.llm.words import STEP, mixed, powers, ragged, slices, text_bytes
 
 SPACE = 0x2581  # stands for a space in pieces
 NEVER = np.int64(1) << 40
@@ -22,12 +22,6 @@ START, NONE = -1, -2
 KNOWN = 1_000_000  # distinct words that a task remembers
 
 
-def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of several runs, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 @dataclass
 class PieceModel:
     """A vocabulary whose pieces arise by merging neighbours in order of score.
