@@ -75,12 +75,12 @@ def cut_by_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) << shift)
 
 
-def exchange(blocks: DataFrame, ranges: int, send: Callable, answer: Callable) -> DataFrame:
-    """One question and answer between blocks and key ranges; returns (block, answers).
+def replies(blocks: DataFrame, send: Callable, answer: Callable) -> DataFrame:
+    """Question and answer between blocks and key ranges: (block, part, reply).
 
     ``send(row)`` gets a pandas row of ``blocks`` and yields (range, payload).
-    ``answer(range, payloads)`` gets all payloads of one range and returns one
-    reply per payload.  ``answers`` maps ranges to replies for each block.
+    ``answer(range, payloads)`` gets all payloads of one range and yields one
+    reply per payload; a further one belongs to no block and gets block -1.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,8 +91,13 @@ def exchange(blocks: DataFrame, ranges: int, send: Callable, answer: Callable) -
 
     def reply(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block", kind="stable")
-        return pd.DataFrame({"block": group["block"], "part": group["part"], "reply": list(answer(int(key[0]), list(group["payload"])))})
+        out = list(answer(int(key[0]), list(group["payload"])))
+        return pd.DataFrame({"block": [*group["block"], -1][:len(out)], "part": int(key[0]), "reply": out})
 
     asked = blocks.mapInPandas(ask, "part int, block long, payload binary")
-    replies = asked.groupBy("part").applyInPandas(reply, "block long, part int, reply binary")
-    return replies.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "reply"))).alias("answers"))
+    return asked.groupBy("part").applyInPandas(reply, "block long, part int, reply binary")
+
+
+def gathered(replies: DataFrame) -> DataFrame:
+    """(block, answers): the replies to each block, by range."""
+    return replies.where("block >= 0").groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "reply"))).alias("answers"))

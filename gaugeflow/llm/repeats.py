@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.blocks import cut_by_range, exchange, key_ranges, packed, spread_out, squeeze, to_blocks, unpacked
+from gaugeflow.llm.blocks import cut_by_range, gathered, key_ranges, packed, replies, spread_out, squeeze, to_blocks, unpacked
 from gaugeflow.llm.fmindex import FMIndex
 from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import BYTE_CODES, STEP, mixed, powers, ragged, split_words, text_bytes
@@ -228,8 +228,8 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
                 windows = found.windows[sent.row]
                 bounds = np.append(0, np.cumsum(windows))
                 cuts = np.concatenate([[0], cut_by_range(found.key[sent.row], parts), [len(windows)]])
-                replies = dict(row.windows or {})
-                flags = np.concatenate([bits(replies[i], bounds[b] - bounds[a]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a] + [np.zeros(0, bool)])
+                answers = dict(row.windows or {})
+                flags = np.concatenate([bits(answers[i], bounds[b] - bounds[a]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a] + [np.zeros(0, bool)])
                 size = found.windows[sent.chosen]
                 mark = flags[ragged(bounds[:-1][sent.which], size)]
                 if later:
@@ -241,8 +241,8 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
                 gone = np.append(begins[length:], begins[-1])[:len(units.symbols)] > begins[:len(units.symbols)]
                 yield kept_texts(batch, units, gone, apart)
 
-    blocks = blocks.join(saved(exchange(blocks, ranges, send_anchors, count_anchors), "anchors").withColumnRenamed("answers", "anchors"), "block", "left")
-    windows = saved(exchange(blocks, parts, send_stretches, find_windows), "windows").withColumnRenamed("answers", "windows")
+    blocks = blocks.join(saved(gathered(replies(blocks, send_anchors, count_anchors)), "anchors").withColumnRenamed("answers", "anchors"), "block", "left")
+    windows = saved(gathered(replies(blocks, send_stretches, find_windows)), "windows").withColumnRenamed("answers", "windows")
     return blocks.join(windows, "block", "left").mapInPandas(strip, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
 
 

@@ -21,7 +21,7 @@ COLUMNS = 4096  # n-grams that one matrix product compares
 def choose_bands(threshold: float, recall: float = 0.999, most: int = 150) -> tuple[int, int]:
     """(bands, rows): the most selective bands of at most ``most`` hashes that find a pair at the threshold with this chance."""
     def bands(rows: int) -> int:
-        return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        return math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))
 
     rows = max([r for r in range(1, most) if bands(r) * r <= most], default=1)
     return bands(rows), rows
