@@ -47,11 +47,13 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for staging tables and streaming checkpoints.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
-    otherwise a ``_gaugeflow`` folder inside the SQL warehouse, which a
-    cluster keeps on shared storage.
+    otherwise, with a local master, a ``_gaugeflow`` folder inside the SQL
+    warehouse.  Other masters need the setting: executors share no local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_gaugeflow")
     return root
 

@@ -13,7 +13,7 @@ from gaugeflow.functions.timecols import col_of, fmt
 # pattern before casting keeps out what a cast would otherwise accept
 # (``NaN``, ``inf``, ``1d``, ``0x1p3``) and what it would reject only later
 # (``1,5``, a Unicode minus).
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 _INF = float("inf")
 

@@ -68,8 +68,8 @@ def parse_date_param(text: Column) -> Column:
 
     Anything else, including impossible dates such as 31.02., gives null.
     """
-    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-    dotted = F.when(text.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), F.try_to_date(text, "dd.MM.yyyy"))
+    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    dotted = F.when(text.rlike(r"^\d{2}\.\d{2}\.\d{4}\z"), F.try_to_date(text, "dd.MM.yyyy"))
     return F.coalesce(iso, dotted)
 
 

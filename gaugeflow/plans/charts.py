@@ -168,7 +168,7 @@ def request_readings(readings: DataFrame, requests: DataFrame, broadcast_rows: i
     The request table is a small control table; it is broadcast after its row
     count is checked, otherwise the join is a shuffle join on station.
     """
-    req = accepted_requests(requests).where(F.col("error").isNull() & (F.col("lo") <= F.col("hi")))
+    req = accepted_requests(requests).where(F.col("error").isNull() & (F.col("lo") < F.col("hi")))
     req = req.select("request_id", F.col("station").alias("_station"), "lo", "hi", "freq")
     small = req.count() <= broadcast_rows
     r = F.broadcast(req) if small else req

@@ -364,7 +364,7 @@ def legacy_uploaded_rows(spark, root):
 
 
 def streamed_ingest_rows(spark, root):
-    """Run the ingest stream over the stored lines to completion and return its rows."""
+    """Run the ingest stream over the stored lines to completion and return the rows of all sound files."""
     from gaugeflow.config import shared_dir
     from gaugeflow.sources.tables import LOG_LINES_SCHEMA, table_path
     from gaugeflow.streaming.ingest import ingested_rows, start_ingest, stream_table

@@ -45,11 +45,19 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def once(value: Column) -> Column:
+    """``value``, computed a single time per row.
+
+    Plain projections are copied into every later use; a generator's output is not.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_timestamp(date: Column, time: Column, fraction: str = "required") -> Column:
     """``dd.MM.yyyy`` and ``HH:mm:ss.SSS`` (fraction ``required``, ``optional`` or
     ``forbidden``) to epoch milliseconds in UTC; null unless a real date and time."""
     frac = {"required": r"\.\d{3}", "optional": r"(\.\d{3})?", "forbidden": ""}[fraction]
-    shape = date.rlike(r"^\d{2}\.\d{2}\.\d{4}$") & time.rlike(r"^\d{2}:\d{2}:\d{2}" + frac + "$")
+    shape = date.rlike(r"^\d{2}\.\d{2}\.\d{4}\z") & time.rlike(r"^\d{2}:\d{2}:\d{2}" + frac + r"\z")
     d = F.try_to_date(date, "dd.MM.yyyy")
     hh = F.substring(time, 1, 2).cast("int")
     mm = F.substring(time, 4, 2).cast("int")
@@ -73,9 +81,7 @@ def strict_candidates(lines: DataFrame) -> DataFrame:
     time do not parse).
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + _BOM, "")).otherwise(F.col("line"))
-    # Split once into a column; the expressions below then read the tokens
-    # instead of re-splitting the line for every field.
-    x = spread(lines).select("path", "line_no", F.split(text, " ", -1).alias("_p"))
+    x = spread(lines).select("path", "line_no", once(F.split(text, " ", -1)).alias("_p"))
     parts = F.col("_p")
     x = x.select("path", "line_no", F.size(parts).alias("_n"), F.get(parts, 0).alias("_d"),
                  F.get(parts, 1).alias("_t"), parse_decimal(F.get(parts, 2)).alias("level"))
@@ -133,7 +139,7 @@ def _tokens(lines: DataFrame, strip_bom: bool) -> DataFrame:
         text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + _BOM, "")).otherwise(text)
     text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     keep = (text != "") & ~text.startswith("#")
-    return spread(lines).select("path", "line_no", F.when(keep, F.split(text, _WS, -1)).alias("_tok"))
+    return spread(lines).select("path", "line_no", once(F.when(keep, F.split(text, _WS, -1))).alias("_tok"))
 
 
 def parse_lenient(lines: DataFrame, root: str = GAUGE_ROOT, legacy: bool = False) -> DataFrame:
@@ -162,6 +168,11 @@ def parse_logs(lines: DataFrame, mode: str = "strict", root: str = GAUGE_ROOT) -
     raise ValueError(f"mode must be one of {MODES}")
 
 
+def plain_path(uri: Column) -> Column:
+    """The path that a user would name for a file's URI: decoded, and without ``file:`` for local files."""
+    return F.regexp_replace(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")), "^file:(//)?(?=/)", "")
+
+
 def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read text log files as ``path, line_no, line``.
 
@@ -173,7 +184,7 @@ def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     from gaugeflow.operators.ordering import with_row_index
 
     df = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
+        plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),

@@ -11,7 +11,7 @@ recomputed when the run is restarted after a stop.  Steps, in order:
 3. ``touched`` and ``months``: the months overlapped by an effective file, and the new content of every month touched by an effective file,
    computed from the stored rows and the staged rows;
 4. ``import_log``: ``indexing`` then ``ready`` (with count) or ``error`` per
-   file entry, ready to append to the import log.
+   file name, later than every row of the import log it is appended to.
 
 Readers combine the untouched months of the previous store with the new
 months (:func:`read_store` with several folders and the ``touched`` list, so
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DAY_MS
@@ -72,27 +72,33 @@ def touched_months(extents: DataFrame) -> DataFrame:
     return days.select(month_of(F.col("d") * F.lit(DAY_MS)).alias("month")).distinct()
 
 
-def import_log_rows(per_entry: DataFrame) -> DataFrame:
-    """``indexing`` then ``ready``/``error`` rows per file entry.
+def import_log_rows(per_entry: DataFrame, started_at: Column) -> DataFrame:
+    """``indexing`` then ``ready``/``error`` rows per file name, decided by the name's last entry.
 
-    Times follow entry order: the request's time plus two microseconds per
-    position in its list, so "latest row wins" replays the run's decisions.
+    ``started_at`` is the time of the run; the final row follows it by a microsecond.
     """
-    base = per_entry.select(
-        base_name(F.col("path")).alias("filename"), "failed", "kept_rows", "path",
-        F.timestamp_add("MICROSECOND", F.col("seq.pos") * 2, F.col("seq.requested_at")).alias("_at"))
-    indexing = base.select("filename", F.lit("indexing").alias("status"),
+    last = per_entry.groupBy(base_name(F.col("path")).alias("filename")).agg(
+        F.max(F.struct("seq", "path", "failed", "kept_rows")).alias("last")).select("filename", "last.*")
+    indexing = last.select("filename", F.lit("indexing").alias("status"),
                            F.lit(None).cast("long").alias("records_count"),
-                           F.lit(None).cast("string").alias("error_msg"), F.col("_at").alias("imported_at"))
-    done = base.select(
+                           F.lit(None).cast("string").alias("error_msg"), started_at.alias("imported_at"))
+    done = last.select(
         "filename",
         F.when(F.col("failed"), F.lit("error")).otherwise(F.lit("ready")).alias("status"),
-        F.when(F.col("failed"), F.lit(None)).otherwise(F.col("kept_rows")).cast("long").alias("records_count"),
+        F.when(~F.col("failed"), F.col("kept_rows")).cast("long").alias("records_count"),
         F.when(F.col("failed"), F.concat(F.lit("bad timestamp in "), F.col("path"))).alias("error_msg"),
-        F.timestamp_add("MICROSECOND", F.lit(1), F.col("_at")).alias("imported_at"))
+        F.timestamp_add("MICROSECOND", F.lit(1), started_at).alias("imported_at"))
     return indexing.unionByName(done)
 
 
+def after_log(log: DataFrame | None) -> Column:
+    """The present time, or just after the newest row of ``log`` if that lies ahead."""
+    newest = log.agg(F.unix_micros(F.max("imported_at"))).first()[0] if log is not None else None
+    if newest is None:
+        return F.current_timestamp()
+    return F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(newest + 1)))
+
+
 class ImportRun:
     """A restartable replacing import writing into ``run_dir`` (see module docs)."""
 
@@ -125,8 +131,11 @@ class ImportRun:
         return self.spark.read.parquet(done)
 
     def run(self, stored: DataFrame, lines: DataFrame, requests: DataFrame, hampel: bool = False,
-            root: str = GAUGE_ROOT) -> dict[str, DataFrame]:
-        """Run (or resume) the import; returns the written step tables and per-request totals."""
+            root: str = GAUGE_ROOT, log: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Run (or resume) the import; returns the written step tables and per-request totals.
+
+        ``log`` is the import log that the run's own log rows will be appended to.
+        """
         state: dict = {}
 
         def compute():
@@ -147,8 +156,8 @@ class ImportRun:
             return final.join(F.broadcast(months), "month", "inner").select(*STORE_COLUMNS, "month")
 
         written = self._step("months", new_months, partition_by="month")
-        log = self._step("import_log", lambda: import_log_rows(files))
-        return {"staged": staged, "files": files, "touched": months, "months": written, "import_log": log,
+        log_rows = self._step("import_log", lambda: import_log_rows(files, after_log(log)))
+        return {"staged": staged, "files": files, "touched": months, "months": written, "import_log": log_rows,
                 "totals": imports.request_totals(files)}
 
 

@@ -1,53 +1,65 @@
 """Incremental ingest of arriving log files with Structured Streaming.
 
-The stream carries log lines (``path, line_no, line``); the file source
-assigns whole files to micro-batches, so each batch holds complete files.
-Every batch is handled by ``foreachBatch``:
-
-1. drop paths whose base name was ``ready`` before the stream started, and
-   paths this stream has already loaded (from its own ingest log);
-2. parse the rest strictly; a failing file appends nothing;
-3. append the rows to the readings output under ``(batch_id, attempt)``,
-   then append one status row per file to the ingest log with the same
-   keys.  The log row commits the attempt: readers keep only readings of
-   committed attempts, and a batch already committed is skipped when it is
-   replayed, so a stop at any point neither duplicates nor loses a file and
-   nothing is ever deleted.
+The stream carries log lines (``path, line_no, line``).  The lines of one log
+file may arrive in any number of part files and micro-batches, so no batch can
+tell whether a file is sound: that is decided when the result is read, over all
+that has arrived.  Each batch, in ``foreachBatch``:
+
+1. drops paths whose base name was ``ready`` before the stream started;
+2. parses the rest strictly and appends the candidate lines, those with an
+   impossible timestamp included, and the paths it has seen;
+3. appends one row to the commits table.  Readers keep only what committed
+   attempts wrote and a committed batch is skipped when it is replayed, so a
+   stop at any point neither duplicates nor loses a line and nothing is ever
+   deleted.
 
 Progress lives in the query's checkpoint, so a stopped stream resumes where
-it left off without loading a file twice or losing one.
+it left off.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.sources.importlog import latest_status
 from gaugeflow.config import FLOOR_MS
+from gaugeflow.sources.importlog import latest_status
 from gaugeflow.sources.logs import GAUGE_ROOT, base_name, station_of, strict_candidates
 
-READINGS_DIR = "readings"
-LOG_DIR = "ingest_log"
+ATTEMPT = "batch_id long, attempt string"
+TABLES = {
+    "candidates": f"path string, line_no long, station string, timestamp_ms long, level double, {ATTEMPT}",
+    "files": f"path string, {ATTEMPT}",
+    "commits": f"committed_at timestamp, {ATTEMPT}",
+}
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None before the stream has written it."""
+def _written(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES`; empty before the stream has written it."""
+    path = f"{out_dir}/{name}"
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(p) else None
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Stream a Parquet table: a folder of files, or a single file (read from its
-    folder with a file-name filter)."""
-    import os
+def _committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of a table that committed attempts wrote, with the time of the commit."""
+    return _written(spark, out_dir, name).join(_written(spark, out_dir, "commits"), ["batch_id", "attempt"])
+
 
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table: a folder of files, or a single file (read from its
+    folder with a file-name filter).  ``files_per_trigger`` bounds a micro-batch."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -55,48 +67,23 @@ def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int
 
 def make_batch_writer(spark: SparkSession, out_dir: str, ready_names: DataFrame, root: str = GAUGE_ROOT):
     """The ``foreachBatch`` function of :func:`start_ingest`."""
-    readings_path = f"{out_dir}/{READINGS_DIR}"
-    log_path = f"{out_dir}/{LOG_DIR}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        import uuid
-
-        done = _read_optional(spark, log_path)
-        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if not _written(spark, out_dir, "commits").where(F.col("batch_id") == batch_id).isEmpty():
             return
-        attempt = uuid.uuid4().hex
-        lines = batch.select("path", "line_no", "line")
-        lines = lines.withColumn("_base", base_name(F.col("path"))).join(
-            ready_names.select(F.col("filename").alias("_base")), "_base", "left_anti").drop("_base")
-        if done is not None:
-            loaded = done.where(F.col("status") == "ready").select("path")
-            lines = lines.join(loaded, "path", "left_anti")
-        # One strict verdict per line, reused by the status and the rows.
-        verdicts = strict_candidates(lines).persist()
-        try:
-            status = verdicts.groupBy("path").agg(
-                F.max("bad_time").alias("failed"),
-                F.min(F.when(F.col("bad_time"), F.col("line_no"))).alias("first_bad_line"))
-            ok = verdicts.where(F.col("candidate") & (F.col("timestamp_ms") > F.lit(FLOOR_MS)))
-            ok = ok.join(status.where("failed").select("path"), "path", "left_anti")
-            rows = ok.select(station_of(F.col("path"), root).alias("station"), "timestamp_ms", "level",
-                             base_name(F.col("path")).alias("source_file"), "path")
-            counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("records_count"))
-            log = status.join(counts, "path", "left").select(
-                "path", base_name(F.col("path")).alias("filename"),
-                F.when(F.col("failed"), F.lit("error")).otherwise(F.lit("ready")).alias("status"),
-                F.when(F.col("failed"), F.lit(None)).otherwise(F.coalesce(F.col("records_count"), F.lit(0)))
-                .cast("long").alias("records_count"),
-                F.when(F.col("failed"), F.concat(F.lit("bad timestamp at line "), F.col("first_bad_line").cast("string")))
-                .alias("error_msg"),
-                F.current_timestamp().alias("imported_at"),
-                F.lit(batch_id).cast("long").alias("batch_id"))
-            keys = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
-            out = rows.select("station", "timestamp_ms", "level", "source_file", *keys)
-            out.write.mode("append").partitionBy("batch_id", "attempt").parquet(readings_path)
-            log.select("*", keys[1]).write.mode("append").parquet(log_path)
-        finally:
-            verdicts.unpersist()
+        keys = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(uuid.uuid4().hex)}
+
+        def append(df: DataFrame, name: str) -> None:
+            df.withColumns(keys).write.mode("append").partitionBy(*keys).parquet(f"{out_dir}/{name}")
+
+        lines = batch.select("path", "line_no", "line").join(
+            ready_names, base_name(F.col("path")) == F.col("filename"), "left_anti")
+        found = strict_candidates(lines).where(
+            F.col("candidate") & (F.col("bad_time") | (F.col("timestamp_ms") > F.lit(FLOOR_MS))))
+        append(found.select("path", "line_no", station_of(F.col("path"), root).alias("station"), "timestamp_ms",
+                            "level"), "candidates")
+        append(lines.select("path").distinct(), "files")
+        append(spark.range(1).select(F.current_timestamp().alias("committed_at")), "commits")
 
     return write_batch
 
@@ -117,18 +104,23 @@ def start_ingest(spark: SparkSession, lines_stream: DataFrame, import_log: DataF
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows appended by committed batches of the stream so far."""
-    from gaugeflow.sources.tables import READINGS_SCHEMA
-
-    cols = ("station", "timestamp_ms", "level", "source_file")
-    df = _read_optional(spark, f"{out_dir}/{READINGS_DIR}")
-    log = _read_optional(spark, f"{out_dir}/{LOG_DIR}")
-    if df is None or log is None:
-        return spark.createDataFrame([], READINGS_SCHEMA).select(*cols)
-    committed = log.select("batch_id", "attempt").distinct()
-    return df.join(committed, ["batch_id", "attempt"], "left_semi").select(*cols)
+    """Readings of all sound files that have arrived so far; a file with an impossible timestamp gives none."""
+    found = _committed(spark, out_dir, "candidates")
+    failed = found.where(F.col("timestamp_ms").isNull()).select("path").distinct()
+    return found.where(F.col("timestamp_ms").isNotNull()).join(failed, "path", "left_anti").select(
+        "station", "timestamp_ms", "level", base_name(F.col("path")).alias("source_file"))
 
 
 def ingest_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-file status rows written by the stream."""
-    return spark.read.parquet(f"{out_dir}/{LOG_DIR}")
+    """One status row per file that has arrived: ``ready`` with its count, or ``error`` with the first bad line."""
+    files = _committed(spark, out_dir, "files").groupBy("path").agg(F.max("committed_at").alias("imported_at"))
+    found = _committed(spark, out_dir, "candidates").groupBy("path").agg(
+        F.count("timestamp_ms").alias("n"),
+        F.min(F.when(F.col("timestamp_ms").isNull(), F.col("line_no"))).alias("bad_line"))
+    bad = F.col("bad_line").isNotNull()
+    return files.join(found, "path", "left").select(
+        "path", base_name(F.col("path")).alias("filename"),
+        F.when(bad, F.lit("error")).otherwise(F.lit("ready")).alias("status"),
+        F.when(~bad, F.coalesce(F.col("n"), F.lit(0))).alias("records_count"),
+        F.when(bad, F.concat(F.lit("bad timestamp at line "), F.col("bad_line").cast("string"))).alias("error_msg"),
+        "imported_at")

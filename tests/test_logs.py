@@ -76,6 +76,7 @@ DIRTY = [
     ("05.03.2021 08:00:00.250 nan", False, False, False),
     ("05.03.2021 08:00:00.250 −1383", False, False, False),
     ("05.03.2021 08:00:00.250 -2115.", True, True, True),
+    ("05.03.2021 08:00:00.250 -5\r", False, True, True),
 ]
 
 
@@ -116,4 +117,12 @@ def test_read_log_files_numbers_lines(spark, tmp_path):
     df = logs.read_log_files(spark, str(folder))
     rows = sorted((r["line_no"], r["line"]) for r in df.collect())
     assert rows == [(1, "# logger"), (2, "05.03.2021 08:00:00.250 -900"), (3, "05.03.2021 08:00:00.450 -901")]
-    assert df.first()["path"].endswith("a b.dat") or "a%20b.dat" in df.first()["path"]
+    assert df.first()["path"] == str(folder / "a b.dat")
+
+
+@pytest.mark.parametrize("mode", logs.MODES)
+def test_each_line_is_split_once(spark, sf001, mode, capsys):
+    logs.parse_logs(log_lines(spark, sf001), mode).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    scans = plan.count("Relation [") or plan.count("Relation ")
+    assert plan.count("split(") == scans

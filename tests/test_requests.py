@@ -82,3 +82,12 @@ def test_rejected_requests_have_reasons(spark, sf001):
     for r in chart_requests(spark, sf001).collect():
         bad = parse(r["start_date"]) is None or parse(r["end_date"]) is None
         assert (r["request_id"] in rej) == bad
+
+
+def test_start_after_end_gives_no_rows(spark):
+    # A made-up reading at the midnight that a one-day slip would let in.
+    at = int(dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    stored = spark.createDataFrame([("S", at, 1.0)], "station string, timestamp_ms long, level double")
+    asked = spark.createDataFrame([(1, "S", "2024-01-06", "2024-01-05", "day"), (2, "S", "2024-01-06", "2024-01-06", "day")],
+                                  "request_id long, station string, start_date string, end_date string, frequency string")
+    assert [r["request_id"] for r in charts.request_readings(stored, asked).collect()] == [2]
