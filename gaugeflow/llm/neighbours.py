@@ -14,7 +14,7 @@ from gaugeflow.llm.vectors import matrix, usable
 
 NEIGHBOURS = 20  # kept per vector in the graph
 ROUNDS = 3
-BEAM = 256  # nearest candidates that a search follows
+BEAM = 256  # nearest vectors that a search keeps and follows
 LEAF = 400  # vectors that are compared with each other to start the graph
 TREES = 3
 EDGES = "id long, other long, distance double"
@@ -39,13 +39,12 @@ def nearest_within(x: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
 def best(edges: DataFrame) -> DataFrame:
     """The nearest ``NEIGHBOURS`` of each vector, each once."""
     order = Window.partitionBy("id").orderBy("distance", "other")
-    return edges.groupBy("id", "other").agg(F.min("distance").alias("distance")).withColumn(
+    return edges.repartition("id").groupBy("id", "other").agg(F.min("distance").alias("distance")).withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def first_graph(items: DataFrame) -> DataFrame:
+def first_graph(items: DataFrame, count: int) -> DataFrame:
     """Compare vectors in cells of a few hundred that random directions cut out, several times over."""
-    count = items.count()
     cuts = max(1, round((count / LEAF) ** 0.5))
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,10 +77,12 @@ def neighbour_graph(items: DataFrame) -> DataFrame:
     a neighbour of, one for each of ``NEIGHBOURS`` hash slots, and compares all
     of those with each other.
     """
-    graph = saved(first_graph(items), "graph")
-    groups = max(1, items.count() // 300)
+    count = items.count()
+    graph = saved(first_graph(items, count), "graph", count * NEIGHBOURS)
+    groups = max(1, count // 300)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates(["centre", "id"], ignore_index=True)
         x, ids = matrix(group["x"]), group["id"].to_numpy()
         parts = group.groupby("centre").indices.values()
         return pd.concat([nearest_within(x[i], ids[i]) for i in parts]).sort_values("distance").drop_duplicates(["id", "other"])
@@ -90,10 +91,10 @@ def neighbour_graph(items: DataFrame) -> DataFrame:
         slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(NEIGHBOURS))
         back = graph.groupBy("other", slot.alias("slot")).agg(F.min_by("id", F.xxhash64("id", "other", F.lit(turn))).alias("member"))
         around = graph.select(F.col("id").alias("centre"), F.col("other").alias("member")).unionByName(
-            back.select(F.col("other").alias("centre"), "member")).unionByName(items.select(F.col("id").alias("centre"), F.col("id").alias("member"))).distinct()
+            back.select(F.col("other").alias("centre"), "member")).unionByName(items.select(F.col("id").alias("centre"), F.col("id").alias("member")))
         joined = around.join(items, F.col("member") == F.col("id")).select("centre", "id", "x")
         found = joined.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups)).alias("group")).applyInPandas(compare, EDGES)
-        graph = saved(best(found.unionByName(graph)), "graph")
+        graph = saved(best(found.unionByName(graph)), "graph", count * NEIGHBOURS)
     return graph
 
 
@@ -102,31 +103,31 @@ def euclidean(x: Column, y: Column) -> Column:
 
 
 def search(queries: DataFrame, items: DataFrame, graph: DataFrame) -> DataFrame:
-    """Greedy search from start points: (query, id, distance) of all vectors met.
+    """Greedy search from start points: (query, id, distance) of the ``BEAM`` nearest vectors met.
 
-    ``queries`` has the columns query, y and start.  Each step follows the
-    graph from the ``BEAM`` nearest vectors met so far that were not followed
-    yet, until there are none.
+    ``queries`` has the columns query, y and start, which is a vector equal to
+    y.  Each query is one row with its beam, nearest first.  A step follows the
+    graph from all vectors of the beam that were not followed yet, and only
+    vectors nearer than the end of a full beam come back.  It ends when there
+    is none left to follow.
     """
-    asked = queries.select("query", "y").distinct()
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(items, "id").join(asked, "query").where(F.size("x") == F.size("y"))
-                .select("query", "id", euclidean(F.col("x"), F.col("y")).alias("distance"), F.lit(False).alias("followed")))
-
-    links = graph.select("id", "other").unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"))
-                                                    .withColumn("slot", F.pmod(F.xxhash64("other"), F.lit(NEIGHBOURS)))
-                                                    .groupBy("id", "slot").agg(F.min("other").alias("other")).drop("slot")).distinct()
-    links = saved(links, "search-links")
-    met = saved(measured(queries.select("query", F.col("start").alias("id")).distinct()), "met")
-    order = Window.partitionBy("query").orderBy("distance", "id")
-    while True:
-        near = met.withColumn("now", (F.row_number().over(order) <= BEAM) & ~F.col("followed"))
-        ahead = near.where("now").select("query", "id")
-        if ahead.isEmpty():
-            return met.drop("followed")
-        new = ahead.join(links, "id").select("query", F.col("other").alias("id")).distinct().join(met, ["query", "id"], "left_anti")
-        met = saved(near.select("query", "id", "distance", (F.col("followed") | F.col("now")).alias("followed")).unionByName(measured(new)), "met")
+    back = graph.groupBy("other", F.pmod(F.xxhash64("id"), F.lit(NEIGHBOURS))).agg(F.min("id").alias("id"))
+    links = graph.select("id", "other").unionByName(back.select(F.col("other").alias("id"), F.col("id").alias("other")))
+    nodes = saved(items.join(links.groupBy("id").agg(F.collect_set("other").alias("ahead")), "id", "left"), "nodes", items.count())
+    met = F.struct("distance", "id", "ahead")  # no links ahead: followed
+    asked = queries.count()
+    state = saved(queries.join(nodes.select("id", "ahead"), F.col("start") == F.col("id")).withColumn("distance", F.lit(0.0))
+                  .select("query", "y", F.array(met).alias("beam")), "beams", asked)
+    while not state.where(F.exists("beam", lambda v: v["ahead"].isNotNull())).isEmpty():
+        ahead = F.flatten(F.filter("beam.ahead", lambda v: v.isNotNull()))
+        end = F.when(F.size("beam") == BEAM, F.element_at("beam", -1)["distance"])
+        pairs = state.select("query", "y", end.alias("end"), F.explode(F.array_except(ahead, F.col("beam.id"))).alias("id"))
+        found = (pairs.join(nodes, "id").where(F.size("x") == F.size("y")).withColumn("distance", euclidean(F.col("x"), F.col("y")))
+                 .where("end is null or distance <= end").groupBy("query").agg(F.collect_list(met).alias("found")))
+        followed = F.transform("beam", lambda v: v.withField("ahead", F.lit(None).cast("array<long>")))
+        both = F.when(F.col("found").isNull(), followed).otherwise(F.concat(followed, "found"))
+        state = saved(state.join(found, "query", "left").select("query", "y", F.slice(F.sort_array(both), 1, BEAM).alias("beam")), "beams", asked)
+    return state.select("query", F.explode("beam").alias("met")).select("query", "met.id", "met.distance")
 
 
 def nearest(rows: DataFrame, queries: DataFrame, n: int = 10) -> DataFrame:
@@ -137,7 +138,7 @@ def nearest(rows: DataFrame, queries: DataFrame, n: int = 10) -> DataFrame:
     not finite take no part.  Equal vectors share a node of the graph, and ties go to the smaller id.
     """
     good = saved(usable(rows).select("id", F.transform("x", lambda v: v + 0.0).alias("x")).withColumn("node", F.xxhash64("x")), "vectors")
-    nodes = saved(good.groupBy("node").agg(F.any_value("x").alias("x")).withColumnRenamed("node", "id"), "nodes")
+    nodes = saved(good.groupBy("node").agg(F.any_value("x").alias("x")).withColumnRenamed("node", "id"), "different-vectors", good.count())
     graph = neighbour_graph(nodes.select("id", F.col("x").cast("array<float>").alias("x")))
     asked = good.join(queries.select(F.col("vec_id").cast("long").alias("id")).distinct(), "id").select(F.col("id").alias("query"), F.col("x").alias("y"), F.col("node").alias("start"))
     met = search(asked, nodes, graph)
