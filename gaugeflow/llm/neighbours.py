@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.storage import saved, table
-from gaugeflow.llm.vectors import matrix, usable
+from gaugeflow.llm.vectors import from_bytes, matrix, to_bytes, usable
 
 NEIGHBOURS = 20  # kept per vector in the graph
 ROUNDS = 3
@@ -29,11 +29,18 @@ def apart(x: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_within(x: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
-    n = min(NEIGHBOURS, len(ids) - 1)
-    far = apart(x)
-    near = np.argpartition(far, n - 1, axis=1)[:, :n] if n > 0 else np.zeros((len(ids), 0), np.int64)
-    return pd.DataFrame({"id": np.repeat(ids, max(n, 0)), "other": ids[near].ravel(), "distance": np.take_along_axis(far, near, 1).ravel()})
+def nearest_within(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Edges to the nearest vectors within each part (vectors, ids, bounds), if they are shorter than the vector's bound."""
+    out = []
+    for x, ids, bound in parts:
+        if (n := min(NEIGHBOURS, len(ids) - 1)) > 0:
+            far = apart(x)
+            near = np.argpartition(far, n - 1, axis=1)[:, :n]
+            distance = np.take_along_axis(far, near, 1)
+            row, place = np.nonzero(distance < bound[:, None])
+            out.append((ids[row], ids[near[row, place]], distance[row, place]))
+    found = [np.concatenate(column) for column in zip(*out)] if out else [[], [], []]
+    return pd.DataFrame(dict(zip(("id", "other", "distance"), found))).drop_duplicates(["id", "other"])
 
 
 def best(edges: DataFrame) -> DataFrame:
@@ -50,17 +57,18 @@ def first_graph(items: DataFrame, count: int) -> DataFrame:
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["x"].map(len)):
+                x = from_bytes(part["x"], np.float32)
                 for turn in range(TREES):
-                    along = matrix(part["x"]) @ np.random.default_rng([turn, size]).standard_normal((size, 2))
+                    along = x @ np.random.default_rng([turn, size]).standard_normal((x.shape[1], 2))
                     yield pd.DataFrame({"turn": turn, "size": size, "p": along[:, 0], "q": along[:, 1], "id": part["id"], "x": part["x"]})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["q", "id"])
         parts = np.array_split(np.arange(len(group)), -(-len(group) // LEAF))
-        x, ids = matrix(group["x"]), group["id"].to_numpy()
-        return pd.concat([nearest_within(x[i], ids[i]) for i in parts])
+        x, ids = from_bytes(group["x"], np.float32), group["id"].to_numpy()
+        return nearest_within((x[i], ids[i], np.full(len(i), np.inf)) for i in parts)
 
-    rows = saved(items.mapInPandas(project, "turn int, size int, p double, q double, id long, x array<float>"), "projected")
+    rows = saved(items.mapInPandas(project, "turn int, size int, p double, q double, id long, x binary"), "projected")
     steps = rows.groupBy("turn", "size").agg(F.percentile_approx("p", F.array(*[F.lit(i / cuts) for i in range(1, cuts)] or [F.lit(1.0)]), 10_000).alias("steps"))
     strip = F.size(F.filter("steps", lambda s: s < F.col("p")))
     # Strips that ties have made too long are dealt out by a hash.
@@ -77,22 +85,30 @@ def neighbour_graph(items: DataFrame) -> DataFrame:
     a neighbour of, one for each of ``NEIGHBOURS`` hash slots, and compares all
     of those with each other.
     """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["x"].map(len)):
+                yield pd.DataFrame({"id": part["id"], "x": to_bytes(matrix(part["x"]), np.float32)})
+
+    items = saved(items.mapInPandas(pack, "id long, x binary"), "packed")
     count = items.count()
     graph = saved(first_graph(items, count), "graph", count * NEIGHBOURS)
     groups = max(1, count // 300)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["centre", "id"], ignore_index=True)
-        x, ids = matrix(group["x"]), group["id"].to_numpy()
-        parts = group.groupby("centre").indices.values()
-        return pd.concat([nearest_within(x[i], ids[i]) for i in parts]).sort_values("distance").drop_duplicates(["id", "other"])
+        x, ids, bound = (group[name].to_numpy() for name in ("x", "id", "bound"))
+        return nearest_within((from_bytes(x[i], np.float32), ids[i], bound[i]) for i in group.groupby("centre").indices.values())
 
     for turn in range(ROUNDS):
         slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(NEIGHBOURS))
         back = graph.groupBy("other", slot.alias("slot")).agg(F.min_by("id", F.xxhash64("id", "other", F.lit(turn))).alias("member"))
         around = graph.select(F.col("id").alias("centre"), F.col("other").alias("member")).unionByName(
             back.select(F.col("other").alias("centre"), "member")).unionByName(items.select(F.col("id").alias("centre"), F.col("id").alias("member")))
-        joined = around.join(items, F.col("member") == F.col("id")).select("centre", "id", "x")
+        # Only edges that shorten the list of a vector, or fill it, are of use.
+        bounds = graph.groupBy("id").agg(F.when(F.count("*") == NEIGHBOURS, F.max("distance")).alias("bound"))
+        bounded = items.join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
+        joined = around.join(bounded, F.col("member") == F.col("id")).select("centre", "id", "x", "bound")
         found = joined.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups)).alias("group")).applyInPandas(compare, EDGES)
         graph = saved(best(found.unionByName(graph)), "graph", count * NEIGHBOURS)
     return graph
@@ -139,7 +155,7 @@ def nearest(rows: DataFrame, queries: DataFrame, n: int = 10) -> DataFrame:
     """
     good = saved(usable(rows).select("id", F.transform("x", lambda v: v + 0.0).alias("x")).withColumn("node", F.xxhash64("x")), "vectors")
     nodes = saved(good.groupBy("node").agg(F.any_value("x").alias("x")).withColumnRenamed("node", "id"), "different-vectors", good.count())
-    graph = neighbour_graph(nodes.select("id", F.col("x").cast("array<float>").alias("x")))
+    graph = neighbour_graph(nodes)
     asked = good.join(queries.select(F.col("vec_id").cast("long").alias("id")).distinct(), "id").select(F.col("id").alias("query"), F.col("x").alias("y"), F.col("node").alias("start"))
     met = search(asked, nodes, graph)
     first = met.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))).where(F.col("place") <= 4 * n)

@@ -30,6 +30,15 @@ def matrix(column) -> np.ndarray:
     return np.array([np.asarray(x) for x in column], np.float64)
 
 
+def from_bytes(column, kind: type = np.float64) -> np.ndarray:
+    """Vectors of one length that :func:`to_bytes` has packed; far cheaper to pass on than lists."""
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1).astype(np.float64)
+
+
+def to_bytes(x: np.ndarray, kind: type = np.float64) -> list[bytes]:
+    return [row.tobytes() for row in x.astype(kind)]
+
+
 def unit(x: np.ndarray) -> np.ndarray:
     x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps tiny and huge vectors in range
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -46,17 +55,18 @@ def sorted_pass_links(items: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             for size, part in batch.groupby(batch["x"].map(len)):
                 x = unit(matrix(part["x"]))
+                packed = to_bytes(x)
                 for i in range(PASSES):
                     planes = np.random.default_rng([i, size]).standard_normal((size, CODE_BITS))
                     code = (x @ planes > 0) @ (1 << np.arange(CODE_BITS, dtype=np.int64)[::-1])
-                    yield pd.DataFrame({"turn": i, "label": part["label"], "size": size, "code": code, "id": part["id"], "x": list(x)})
+                    yield pd.DataFrame({"turn": i, "label": part["label"], "size": size, "code": code, "id": part["id"], "x": packed})
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             group = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             for (_, _, _), part in group.groupby(["turn", "label", "size"]):
-                x, ids = np.stack(part["x"]), part["id"].to_numpy()
+                x, ids = from_bytes(part["x"]), part["id"].to_numpy()
                 a, b = [], []
                 for step in range(1, min(WINDOW, len(x) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= threshold)
@@ -68,7 +78,7 @@ def sorted_pass_links(items: DataFrame, threshold: float) -> DataFrame:
                     yield pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
             rest = group.tail(WINDOW)
 
-    spread = items.mapInPandas(codes, "turn int, label string, size int, code long, id long, x array<double>")
+    spread = items.mapInPandas(codes, "turn int, label string, size int, code long, id long, x binary")
     order = ["turn", "label", "size", "code", "id"]
     return spread.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(neighbours, "a long, b long")
 
