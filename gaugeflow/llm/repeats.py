@@ -24,6 +24,7 @@ from gaugeflow.llm.fmindex import FMIndex
 from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import BYTE_CODES, STEP, mixed, powers, ragged, split_words, text_bytes
 
+CHUNK = 1 << 20  # units that are hashed at once, which bounds the memory of intermediate arrays
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
@@ -62,6 +63,14 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(whole)
 
 
+def byte_gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """:func:`gram_hashes` of bytes, worked out chunk by chunk."""
+    out = np.empty(len(symbols), np.uint64)
+    for a in range(0, len(symbols), CHUNK):
+        out[a:a + CHUNK] = gram_hashes(BYTE_CODES[symbols[a:a + CHUNK + size]], size)[:CHUNK]
+    return out
+
+
 def least_place(values: np.ndarray, width: int) -> np.ndarray:
     """The place of the smallest of ``width`` values from each place on, the first of equal ones."""
     low = np.uint64((1 << len(values).bit_length()) - 1)
@@ -131,25 +140,32 @@ def distinct(units: Units, found: Stretches, keep: np.ndarray, ids: np.ndarray,
     return Sent(chosen, which, chosen[order[new]], doc[order[new]], np.diff(np.append(np.flatnonzero(new), len(order))))
 
 
-def same_content(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """One hash for each run of units; runs may overlap."""
+def same_content(units: np.ndarray, start: np.ndarray, size: np.ndarray, code: Callable = lambda x: x) -> np.ndarray:
+    """One hash for each run of units; runs may overlap.  ``code`` turns units into 64-bit hashes."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    ends = np.cumsum(size)
     scale = powers(int(size.max()))
-    code = hashes[ragged(start, size)] * scale[np.arange(ends[-1]) - np.repeat(ends - size, size)]
-    return mixed(np.add.reduceat(code, ends - size) + size.astype(np.uint64))
+    total = np.cumsum(size)
+    cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], CHUNK)), len(size)))
+    out = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        some = size[a:b]
+        begins = np.cumsum(some) - some
+        coded = code(units[ragged(start[a:b], some)]) * scale[ragged(np.zeros_like(some), some)]
+        out.append(np.add.reduceat(coded, begins) + some.astype(np.uint64))
+    return mixed(np.concatenate(out))
 
 
 def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match: Callable, later: bool, apart: bytes,
-             remember: bool) -> DataFrame:
+             remember: bool, load: float = 6.0) -> DataFrame:
     """Per document: (doc_id, n_units, n_removed, n_spans, kept), with repeated windows removed.
 
     ``match(symbols, start, size, doc, times)`` gets different stretches that may share windows
     and returns for every place whether the window from there repeats.
     With ``later``, the copy in the document with the smallest id stays.
     ``apart`` is put between kept units.  With ``remember``, stretches are
-    stored with the texts instead of being worked out in each step.
+    stored with the texts instead of being worked out in each step.  ``load``
+    sets how finely stretches are dealt out: more for a ``match`` that needs more memory.
     """
     def note(text: pa.Array) -> bytes:
         found = stretches(units_of(text), length, gram)
@@ -157,7 +173,7 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
 
     blocks = to_blocks(docs, note) if remember else to_blocks(docs)
     ranges = key_ranges(blocks, 16 / length + 0.05)
-    parts = key_ranges(blocks, 6.0)
+    parts = key_ranges(blocks, load)
 
     def read(row) -> tuple[pa.RecordBatch, Units, Stretches]:
         batch = unpacked(row.payload)
@@ -205,7 +221,7 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
         size = np.concatenate([x["symbols"].value_lengths().to_numpy() for x in sent]).astype(np.int64)
         doc, times = (np.concatenate([x[c].to_numpy() for x in sent]) for c in ("doc", "times"))
         start = np.cumsum(size) - size
-        content = same_content(mixed(symbols.astype(np.uint64) * STEP), start, size)
+        content = same_content(symbols, start, size, lambda x: mixed(x.astype(np.uint64) * STEP))
         order = np.lexsort((doc, content))
         new = np.flatnonzero(np.append(True, np.diff(content[order]) != 0))
         which = np.empty(len(order), np.int64)
@@ -304,7 +320,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         many = np.repeat(times > 1, size)
         place = ragged(start, size - length + 1)
         group = np.zeros(len(place), np.int64)
-        digit = gram_hashes(BYTE_CODES[symbols], digits)
+        digit = byte_gram_hashes(symbols, digits)
         again = np.zeros(len(symbols), bool)
         for depth in [*range(0, length - digits, digits), length - digits]:
             value = digit[place + depth]
@@ -317,7 +333,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         again[place] = True
         return again | many
 
-    return repeated(docs, byte_units, length, 32, sort_by_digits, later=False, apart=b"", remember=True)
+    return repeated(docs, byte_units, length, 32, sort_by_digits, later=False, apart=b"", remember=True, load=24.0)
 
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
