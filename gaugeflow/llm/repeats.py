@@ -229,13 +229,11 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
         one = order[new]  # of each different stretch, the one with the smallest document id
         first = np.cumsum(size[one]) - size[one]
         answer = match(symbols[ragged(start[one], size[one])], first, size[one], doc[one], np.add.reduceat(times[order], new))
-        answer = answer[ragged(first[which], size - length + 1)]
-        if later:
-            answer = answer < np.repeat(doc, size - length + 1)
-        windows = np.append(0, np.cumsum(size - length + 1))
-        bounds = windows[np.cumsum([len(x) for x in sent])]
-        for flags in np.split(answer, bounds[:-1]):
-            yield squeeze(np.packbits(flags))
+        ends = np.cumsum([len(x) for x in sent])
+        for a, b in zip(ends - [len(x) for x in sent], ends):
+            windows = size[a:b] - length + 1
+            flags = answer[ragged(first[which[a:b]], windows)]
+            yield squeeze(np.packbits(flags < np.repeat(doc[a:b], windows) if later else flags))
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in batches:
@@ -318,19 +316,25 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     def sort_by_digits(symbols, start, size, doc, times):
         """Whether the string from each place occurs again."""
         many = np.repeat(times > 1, size)
-        place = ragged(start, size - length + 1)
-        group = np.zeros(len(place), np.int64)
         digit = byte_gram_hashes(symbols, digits)
         again = np.zeros(len(symbols), bool)
-        for depth in [*range(0, length - digits, digits), length - digits]:
-            value = digit[place + depth]
-            order = np.lexsort((value, group))
-            new = np.append(True, (np.diff(group[order]) != 0) | (np.diff(value[order]) != 0))
-            shared = ~(new & np.append(new[1:], True))
-            group, place = (np.cumsum(new) - 1)[shared], place[order[shared]]
-            if not len(place):
-                break
-        again[place] = True
+        # Equal strings have equal first digits, so each bucket of first digits is sorted alone.
+        buckets = min(255, 1 + len(symbols) // CHUNK)
+        bucket = ((digit >> np.uint64(48)) % np.uint64(buckets)).astype(np.uint8)
+        for end, width in zip(np.cumsum(size), size):
+            bucket[end - min(width, length - 1):end] = 255  # no whole string from here
+        for i in range(buckets):
+            place = np.flatnonzero(bucket == i)
+            group = np.zeros(len(place), np.int64)
+            for depth in [*range(0, length - digits, digits), length - digits]:
+                if not len(place):
+                    break
+                value = digit[place + depth]
+                order = np.lexsort((value, group))
+                new = np.append(True, (np.diff(group[order]) != 0) | (np.diff(value[order]) != 0))
+                shared = ~(new & np.append(new[1:], True))
+                group, place = (np.cumsum(new) - 1)[shared], place[order[shared]]
+            again[place] = True
         return again | many
 
     return repeated(docs, byte_units, length, 32, sort_by_digits, later=False, apart=b"", remember=True, load=24.0)
