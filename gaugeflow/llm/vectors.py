@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.graph import components, linked, local_roots
 from gaugeflow.llm.storage import saved, table
 
-PASSES = 16
-WINDOW = 24
+LEAST_PASSES = 16
+WINDOW = 256  # vectors that each is compared with in a pass, at least
+DENSE_BITS = 2  # how many more leading bits a pair must share where vectors lie densely
 CODE_BITS = 48
+SLACK = 1e-5  # more than the rounding error of a cosine in single precision
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -44,43 +48,87 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def choose_passes(size: int, threshold: float, recall: float = 0.999) -> int:
+    """How many sorted passes over ``size`` vectors find a pair at the threshold with this chance.
+
+    A pair meets in a pass if it shares so many leading bits that few others lie between.
+    """
+    bits = max(0.0, math.log2(max(size, 1) / WINDOW) + DENSE_BITS)
+    meet = (1 - math.acos(min(max(threshold, -1.0), 1.0)) / math.pi) ** bits
+    return LEAST_PASSES if meet == 1 else max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-meet)))
+
+
 def sorted_pass_links(items: DataFrame, threshold: float) -> DataFrame:
-    """Verified pairs (a, b) of neighbours in several orders.
+    """Pairs (a, b) of neighbours in several orders whose cosine reaches the threshold, but for rounding.
 
     Each pass sorts vectors of one label and size by a string of random
-    hyperplane bits and compares each with the next ``WINDOW`` ones.  A task
-    returns each vector with the smallest one it is connected to.
+    hyperplane bits and compares each with the next ``WINDOW`` ones.  The
+    largest label sets the number of passes.  A task returns each vector with
+    the smallest one it is connected to, and the rows at both ends of its
+    range, which then meet those of the ranges beside it.
     """
+    passes = choose_passes(items.groupBy("label").count().agg(F.max("count")).first()[0] or 0, threshold)
+    order = ["turn", "label", "size", "code", "id"]
+
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["x"].map(len)):
                 x = unit(matrix(part["x"]))
-                packed = to_bytes(x)
-                for i in range(PASSES):
+                packed = to_bytes(x, np.float32)
+                for i in range(passes):
                     planes = np.random.default_rng([i, size]).standard_normal((size, CODE_BITS))
                     code = (x @ planes > 0) @ (1 << np.arange(CODE_BITS, dtype=np.int64)[::-1])
                     yield pd.DataFrame({"turn": i, "label": part["label"], "size": size, "code": code, "id": part["id"], "x": packed})
 
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})]
+        for _, part in group.groupby(["turn", "label", "size"]):
+            x, ids = np.frombuffer(b"".join(part["x"]), np.float32).reshape(len(part), -1), part["id"].to_numpy()
+            a, b = [], []
+            for i in range(0, len(x), WINDOW):
+                left, right = np.nonzero(np.triu(x[i:i + WINDOW] @ x[i:i + 2 * WINDOW].T >= threshold - SLACK, 1))
+                a.append(left + i)
+                b.append(right + i)
+            root = local_roots(len(x), np.concatenate(a), np.concatenate(b))
+            tied = root != np.arange(len(x))
+            out.append(pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]}))
+        return pd.concat(out)
+
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        def ends(rows: pd.DataFrame, first: int) -> pd.DataFrame:
+            return rows.assign(a=None, b=None, range=TaskContext.get().partitionId(), place=np.arange(first, first + len(rows)))
+
+        rest, done = None, 0
         for batch in batches:
+            if done < WINDOW:
+                yield ends(batch.head(WINDOW - done), done)
             group = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            for (_, _, _), part in group.groupby(["turn", "label", "size"]):
-                x, ids = from_bytes(part["x"]), part["id"].to_numpy()
-                a, b = [], []
-                for step in range(1, min(WINDOW, len(x) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= threshold)
-                    a.append(near)
-                    b.append(near + step)
-                if a:
-                    root = local_roots(len(x), np.concatenate(a), np.concatenate(b))
-                    tied = root != np.arange(len(x))
-                    yield pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
-            rest = group.tail(WINDOW)
-
-    spread = items.mapInPandas(codes, "turn int, label string, size int, code long, id long, x binary")
-    order = ["turn", "label", "size", "code", "id"]
-    return spread.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(neighbours, "a long, b long")
+            yield compared(group).assign(**dict.fromkeys([*order, "x", "range", "place"]))
+            rest, done = group.tail(WINDOW), done + len(batch)
+        if done > WINDOW:
+            new = min(WINDOW, done - WINDOW)
+            yield ends(rest.tail(new), done - new)
+
+    columns = "turn int, label string, size int, code long, id long, x binary"
+    spread = items.mapInPandas(codes, columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = saved(spread.mapInPandas(neighbours, f"a long, b long, {columns}, range int, place long"), "sorted-neighbours")
+    ends = found.where("place is not null")
+    sizes = sorted(ends.groupBy("range").agg(F.max("place") + 1).collect())  # one row per task
+    starts = np.cumsum([0, *(n for _, n in sizes)])
+    begin = {r: int(at) for (r, _), at in zip(sizes, starts)}
+    borders = starts[1:-1]
+
+    def at_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            place = batch["range"].map(begin).to_numpy(np.int64) + batch["place"].to_numpy(np.int64)
+            low, high = np.searchsorted(borders, place - WINDOW, "right"), np.searchsorted(borders, place + WINDOW, "right")
+            rows = np.repeat(np.arange(len(batch)), high - low)
+            border = np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - high, high - low)
+            yield batch.iloc[rows][[*order, "x"]].assign(border=border)
+
+    across = (ends.mapInPandas(at_borders, f"{columns}, border long").groupBy("border")
+              .applyInPandas(lambda group: compared(group.sort_values(order)), "a long, b long"))
+    return found.where("a is not null").select("a", "b").unionByName(across)
 
 
 def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:

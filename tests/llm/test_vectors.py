@@ -38,6 +38,31 @@ def test_near_vectors(rows):
     assert vectors.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_lone_pairs_are_found(spark):
+    rng = np.random.default_rng(5)
+    x, y = rng.standard_normal((2, 3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.931 * x + (1 - 0.931**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(np.vstack([x, y]))], "vec_id long, label int, embedding array<double>")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for name, value in zip(before, ("60", "false")):  # many ranges, so that pairs lie across their borders
+            spark.conf.set(name, value)
+        got = vectors.near_vectors(rows).where("n_links = 1 and component_id = vec_id % 3000").count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == 6000
+
+
+def test_passes_grow_with_the_largest_label():
+    agree = 1 - np.arccos(0.93) / np.pi
+    for size in (1_000, 100_000, 10_000_000):
+        missed = (1 - agree ** max(0, np.log2(size / vectors.WINDOW))) ** vectors.choose_passes(size, 0.93)
+        assert missed <= 0.001
+
+
 def test_nearest_neighbours(rows):
     data = [r for r in rows.collect() if r.vec_id < 600 or r.vec_id == 1004]
     ids, x = np.array([r.vec_id for r in data]), np.array([r.embedding for r in data])
