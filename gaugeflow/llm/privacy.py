@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,13 @@ OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = "term"
 SPACES = r"[\x20\x09-\x0D]+"
 
-NEAR_WORDS = 5  # words on either side of an identifier that count as occurring with it
-LEAST_CONTEXTS = 3  # different surroundings in which term and identifier must meet
+HIDDEN = "\0"  # stands for an identifier among the words of its text
+NEAR_WORDS = 5  # words on either side of an identifier that make up its surroundings
+BESIDE = 2  # the same for a term
+LEAST_CONTEXTS = 3  # different surroundings in which term and identifier must occur together
 LEAST_SHARE = 0.5  # of the documents with the term, the share that hold the identifier
-LEAST_BITS = 8.0  # by how much the term must narrow down the identifier
+LEAST_PART = 0.8  # of the identifier's own information, the part that the term must give
+LEAST_BITS = 24.0  # information from all documents with both; less can be chance
 
 
 def digits(match: Column) -> Column:
@@ -74,37 +79,64 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*(of_kind(i, kind) for i, kind in enumerate(KINDS))))
 
 
+def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with a label in place of each span; overlapping spans are replaced together, by the label of the first."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(a: Column, s: Column) -> Column:
+        clear = F.call_function("substring", text, a["at"] + 1, s["start"] - a["at"])
+        return F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))).otherwise(
+            F.struct(s["end"].alias("at"), F.concat(a["out"], clear, label(s)).alias("out")))
+
+    return F.aggregate(spans, start, step, lambda a: F.concat(a["out"], F.call_function("substring", text, a["at"] + 1, F.length(text))))
+
+
 def telling_terms(found: DataFrame) -> DataFrame:
     """Terms that give away an identifier, one row each: (term).
 
-    A term is told by the corpus: it stands near the identifier in several
-    different surroundings, at least ``LEAST_SHARE`` of all documents with the
-    term hold that identifier, and knowing the term makes the identifier at
-    least 2 ** ``LEAST_BITS`` times as likely.  Copies of one passage are one
-    surrounding.  ``found`` has the columns text and spans.
+    A term is told by the corpus: it occurs anywhere in documents with the
+    identifier, in several different surroundings, at least ``LEAST_SHARE`` of
+    all documents with the term hold that identifier, and the term gives nearly
+    all the information that the identifier itself would.  Copies of one
+    passage are one surrounding.  ``found`` has the columns text and spans.
     """
-    around = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
+    holding = found.where(F.size("spans") > 0).select(F.xxhash64("text").alias("of"), "text", "spans")
     before = F.split(F.expr("substring(text, greatest(span.start - 120, 0) + 1, least(span.start, 120))"), SPACES)
     after = F.split(F.expr("substring(text, span.end + 1, 120)"), SPACES)
-    words = F.concat(F.slice(F.reverse(before), 1, NEAR_WORDS), F.slice(after, 1, NEAR_WORDS))
-    contexts = (around.select(F.xxhash64("text").alias("of"), F.col("span.value").alias("entity"),
-                              F.array_distinct(F.transform(words, F.lower)).alias("words")))
-    # An identifier seen in few surroundings has no telling terms: most are dropped here, before their words are spread.
-    known = (contexts.groupBy("entity").agg(F.approx_count_distinct("words", 0.02).alias("contexts"),
-                                            F.count("*").alias("documents")).where(F.col("contexts") >= LEAST_CONTEXTS))
-    pairs = (contexts.join(known.select("entity"), "entity", "left_semi")
-             .select("entity", F.xxhash64("words").alias("context"), F.explode("words").alias("term"))
-             .where(F.length("term") > 2).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-             .where(F.col("contexts") >= LEAST_CONTEXTS))
-    pairs = saved(pairs.join(known.select("entity", "documents"), "entity"), "term-pairs")
-    spread = (found.select(F.explode(F.array_distinct(F.split(F.lower("text"), SPACES))).alias("term"))
-              .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")))
+    near = F.concat(*(F.slice(F.filter(words, lambda w: w != ""), 1, NEAR_WORDS) for words in (F.reverse(before), after)))
+    # Documents with equal texts share a key and are counted by ``copies``.
+    copies = holding.groupBy("of").agg(F.count("*").alias("copies"))
+    held = (holding.select("of", "text", F.explode("spans").alias("span")).select("of", F.col("span.value").alias("entity"), F.xxhash64(F.transform(near, F.lower)).alias("around"))
+            .groupBy("of", "entity").agg(F.min("around").alias("around")).join(copies, "of"))
+    held = saved(held, "identifiers")
+    known = held.groupBy("entity").agg(F.sum("copies").alias("documents"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS).drop("texts")
+    held = saved(held.join(known, "entity"), "frequent-identifiers")
+
+    words = F.split(F.lower(replaced(F.col("text"), F.col("spans"), lambda s: F.lit(HIDDEN))), SPACES)
+    beside = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.xxhash64(
+        F.slice("words", F.greatest(i + 1 - BESIDE, F.lit(1)), F.least(i, F.lit(BESIDE)) + 1 + BESIDE)).alias("beside")))
+    terms = (holding.join(held.select("of").distinct(), "of", "left_semi").select("of", words.alias("words"))
+             .select("of", F.explode(beside).alias("word")).select("of", "word.*")
+             .where((F.length("term") > 2) & ~F.col("term").contains(HIDDEN)).groupBy("of", "term").agg(F.min("beside").alias("beside")))
+    terms = saved(terms, "words-with-identifiers")
+    often = terms.groupBy("term").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS).select("term")
+    spread = saved(found.select(F.explode(F.array_distinct(F.split(F.lower("text"), SPACES))).alias("term"))
+                   .join(often, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")), "word-counts")
+    # A term in more documents than this can't reach the share, so frequent words are never paired.
+    rare = F.col("with_term") * LEAST_SHARE <= F.col("documents")
+    most = held.agg(F.max("documents").alias("documents"))
+    few = spread.crossJoin(F.broadcast(most)).where(rare).drop("documents")  # one row
+    pairs = (terms.join(few, "term").join(held, "of").where(rare)
+             .groupBy("entity", "term", F.xxhash64("around", "beside").alias("context"))
+             .agg(F.sum("copies").alias("n"), F.any_value("with_term").alias("with_term"), F.any_value("documents").alias("documents"))
+             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"),
+                                            F.any_value("with_term").alias("with_term"), F.any_value("documents").alias("documents")))
     size = found.agg(F.count("*").alias("size"))
     share = F.col("together") / F.col("with_term")
-    bits = F.log2(share * F.col("size") / F.col("documents"))
-    return (pairs.join(spread, "term").crossJoin(F.broadcast(size))  # one row
-            .where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("term").distinct())
+    own = F.log2(F.col("size") / F.col("documents"))
+    bits = own + F.log2(share)
+    return (pairs.where((F.col("contexts") >= LEAST_CONTEXTS) & (share >= LEAST_SHARE)).crossJoin(F.broadcast(size))  # one row
+            .where((bits >= own * LEAST_PART) & (bits * F.col("together") >= LEAST_BITS)).select("term").distinct())
 
 
 def term_pattern(terms: Column) -> Column:
@@ -138,15 +170,10 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the kind of the first.  Null texts stay null.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(a: Column, s: Column) -> Column:
-        label = F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
-        clear = F.call_function("substring", F.col("text"), a["at"] + 1, s["start"] - a["at"])
-        return F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(a["out"], clear, label).alias("out")))
+    def label(s: Column) -> Column:
+        return F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
 
-    clean = F.aggregate("spans", start, step, lambda a: F.concat(a["out"], F.call_function("substring", F.col("text"), a["at"] + 1, F.length("text"))))
+    clean = replaced(F.col("text"), F.col("spans"), label)
     columns = [F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(clean).alias(c) if c == "text" else F.col("doc")[c].alias(c)
                for c in docs.columns]
     return private_spans(docs).select(*columns)

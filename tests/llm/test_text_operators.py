@@ -135,6 +135,17 @@ def test_terms_that_give_an_identifier_away(spark):
     assert "ebulon" not in clean[0] + clean[8] and clean[9] == "ask someone today 9"
 
 
+def test_terms_far_from_a_frequent_identifier(spark):
+    # Invented name and address: the name opens each letter, the address ends it, and a tenth of the documents are such letters.
+    letters = [(i, "Dear Zebulon " + " ".join(f"w{i}x{j}" for j in range(40)) + " please write to zeb@example.org") for i in range(20)]
+    copied = " ".join(f"copied{j}" for j in range(20))
+    copies = [(i, f"p{i} q{i} {copied} ask ann@example.org {copied[::-1]} r{i} s{i}") for i in range(20, 30)]
+    rows = spark.createDataFrame([*letters, *copies, *[(i, f"Dear someone please write to us {i}") for i in range(30, 200)]], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised(rows).collect()}
+    assert all("Zebulon" not in clean[i] and clean[i].startswith("Dear ") and clean[i].endswith("please write to <email>") for i in range(20))
+    assert all("copied9 copied10" in clean[i] for i in range(20, 30)) and clean[30] == "Dear someone please write to us 30"
+
+
 def test_mixing_meets_weights(spark, none):
     rows = spark.range(30_000).selectExpr("id as doc_id", "if(id % 10 = 0, 'rare', if(id % 10 < 8, 'common', null)) as source", "'t' as text", "1 as n", "2 as rate")
     counts = {r.source: r["count"] for r in mixing.mix(rows).groupBy("source").count().collect()}
