@@ -22,6 +22,8 @@ CENTROIDS = 4  # per language
 SAMPLE = 1_000  # labelled texts per language, on average, that a model is fitted on
 ROUNDS = 12
 UNKNOWN = "und"
+LENGTHS = 2 ** np.arange(3, 9)  # letters from which a text has the next limit; long texts may mix contents, so the last holds for them all
+LEAST_TEXTS = 8  # of one length that a limit is learnt from
 
 
 def gram_counts(column: pa.Array) -> np.ndarray:
@@ -49,7 +51,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``centroids`` has ``CENTROIDS`` unit vectors for each entry of ``languages``; ``least`` is the similarity below which a text is rejected."""
+    """``centroids`` has ``CENTROIDS`` unit vectors for each entry of ``languages``; ``least`` has the similarities below which a text is rejected, by language and length."""
 
     languages: list[str]
     weights: np.ndarray
@@ -62,7 +64,8 @@ class LanguageModel:
         best = near.reshape(len(near), len(self.languages), -1).max(axis=2)
         found = best.argmax(axis=1)
         score = best[np.arange(len(best)), found]
-        return found, np.clip(score.astype(float), 0, 1), score >= self.least[found]
+        length = np.searchsorted(LENGTHS, pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False), "right")
+        return found, np.clip(score.astype(float), 0, 1), score >= self.least[found, length]
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -88,18 +91,36 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     n, held = sum(r.n for r in seen), np.sum([r.held for r in seen], axis=0)
     weights = np.log((1 + n) / (1 + held)).astype(np.float32) + 1
 
-    def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("text")
-        texts = pa.RecordBatch.from_pandas(group[["text"]], preserve_index=False)
-        x = unit(np.vstack([gram_counts(part["text"]) for part in slices(texts, "text", rows=1000)]) * weights)
+    def vectors(texts: pa.Array) -> np.ndarray:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return unit(np.vstack([gram_counts(part["text"]) for part in slices(batch, "text", rows=1000)]) * weights)
+
+    def centres(x: np.ndarray) -> np.ndarray:
         centre = x[np.random.default_rng(1).choice(len(x), CENTROIDS, replace=len(x) < CENTROIDS)]
         for _ in range(ROUNDS):
             near = (x @ centre.T).argmax(axis=1)
             centre = unit(np.stack([x[near == i].sum(axis=0) if (near == i).any() else centre[i] for i in range(CENTROIDS)]))
-        least = float(np.quantile((x @ centre.T).max(axis=1), 0.001)) * 0.5
-        return pd.DataFrame({"lang": [group["lang"].iloc[0]], "centre": [centre.ravel().tolist()], "least": [least]})
+        return centre
+
+    def limits(texts: pa.Array, centre: np.ndarray) -> list[float]:
+        """Limits below the similarities of texts that ``centre`` was not learnt from, cut to each length; a few wrong labels do not lower them."""
+        out = [0.0]
+        for length in LENGTHS:
+            long = texts.filter(pc.greater_equal(pc.utf8_length(texts), int(length)))
+            if len(long) < LEAST_TEXTS:
+                out.append(out[-1])
+                continue
+            low, middle = np.quantile((vectors(pc.utf8_slice_codeunits(long, 0, int(length))) @ centre.T).max(axis=1), [0.05, 0.5])
+            out.append(float(low - (middle - low) / 2))
+        return out
+
+    def cluster(group: pd.DataFrame) -> pd.DataFrame:
+        texts = pa.array(group["text"].sort_values(), pa.string())
+        x, apart = vectors(texts), np.random.default_rng(2).permutation(len(texts)) % 4 == 0
+        least = limits(texts.filter(pa.array(apart)), centres(x[~apart])) if len(x) > 1 else [0.0] * (len(LENGTHS) + 1)
+        return pd.DataFrame({"lang": [group["lang"].iloc[0]], "centre": [centres(x).ravel().tolist()], "least": [least]})
 
-    found = sorted(rows.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, least double").collect())
+    found = sorted(rows.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, least array<double>").collect())
     return LanguageModel([r.lang for r in found], weights,
                          np.array([r.centre for r in found], np.float32).reshape(-1, 1 << SIZE_BITS), np.array([r.least for r in found]))
 
@@ -110,7 +131,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Whole texts are used, and nothing but the text.  Null texts and texts
     without a letter are ``und`` with score 0 and not accepted, as is
     everything where the model knows no language.  ``accepted`` is false
-    where the text lies too far from all centroids of its language.
+    where the text lies farther from all centroids of its language than nearly
+    all labelled texts of its length.
     """
     known = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.centroids, model.least))  # a few vectors per language
 

@@ -165,3 +165,24 @@ def test_language(spark, none):
     assert all((got[i].lang_pred, got[i].score, got[i].accepted) == ("und", 0.0, False) for i in (100, 101, 102))
     assert language.identify(none, language.fit(none)).count() == 0
     assert {r.lang_pred for r in language.identify(odd, language.fit(none)).collect()} == {"und"}
+
+
+def test_texts_of_no_known_language_are_rejected(spark):
+    import random
+
+    # Made-up texts: random sentences of common words, and random letters.
+    pick = random.Random(1)
+    words = {"en": "the house and water of this river with their which would have been there other people about time".split(),
+             "de": "das haus und wasser von diesem fluss mit ihren welche hatten gewesen dort andere menschen zeit nicht auch".split(),
+             "nl": "het huis en het water van deze rivier met hun die zouden hebben geweest daar andere mensen over tijd niet ook".split()}
+
+    def text(lang, n):
+        return " ".join(pick.choices(words[lang], k=n))
+
+    labelled = spark.createDataFrame([(i, text(lang, pick.choice((1, 60, 300))), lang) for i in range(300) for lang in [("en", "de")[i % 2]]], "doc_id long, text string, lang string")
+    known = [text(lang, n) for lang in ("en", "de") for n in (8, 30, 300) for _ in range(10)]
+    foreign = [text("nl", n) for n in (30, 300) for _ in range(10)]
+    letters = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz    ", k=n)) for n in (100, 2000) for _ in range(10)]
+    rows = spark.createDataFrame(list(enumerate(known + foreign + letters)), "doc_id long, text string")
+    got = {r.doc.doc_id: r.accepted for r in language.identify(rows, language.fit(labelled)).collect()}
+    assert sum(got[i] for i in range(60)) >= 57 and not any(got[i] for i in range(60, 100))
