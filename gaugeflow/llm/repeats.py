@@ -101,7 +101,8 @@ def stretches(units: Units, length: int, gram: int) -> Stretches:
     edge = np.flatnonzero(np.append(True, np.diff(anchor) != 0))
     size = np.diff(np.append(edge, n))
     real = anchor[edge] >= 0
-    return Stretches(hashes[anchor[edge[real]]], edge[real], size[real])
+    # An anchor is the least hash of its window, so anchors crowd at the low end; mixed again, they are spread evenly.
+    return Stretches(mixed(hashes[anchor[edge[real]]]), edge[real], size[real])
 
 
 def bits(payload: bytes, n: int) -> np.ndarray:
