@@ -69,18 +69,38 @@ class FMIndex:
                 same = rank_of * (n + 1) + ahead(rank_of, depth - known)
             by = min(known, depth + 1 - known)
             rank, known = rank_of * (n + 1) + ahead(rank_of, by), known + by
-        self.order = order
+        self.order, self.symbols, self.cuts = order, symbols, {}
         new = np.append(True, np.diff(same[order]) != 0)  # suffixes that differ within ``depth`` symbols from the one before
         self.group = np.cumsum(new) - 1
         self.first = np.append(np.flatnonzero(new), n)
         self.smaller = np.append(0, np.cumsum(np.bincount(symbols, minlength=size)))
         self.tree = WaveletTree(symbols[order - 1].astype(np.int64), size)
 
+    def alike(self, place: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that share their first ``depth`` symbols with the one at each ``place`` of the order."""
+        low, high = np.zeros(len(place), np.int64), np.full(len(place), len(self.order), np.int64)
+        for k in np.unique(depth[depth > 0]):
+            if k not in self.cuts:
+                padded = np.append(self.symbols, np.zeros(k, self.symbols.dtype))
+                new = np.zeros(len(self.order), bool)
+                new[0] = True
+                for i in range(k):
+                    new[1:] |= np.diff(padded[self.order + i]) != 0
+                self.cuts[k] = np.append(np.flatnonzero(new), len(self.order))
+            some = np.flatnonzero(depth == k)
+            at = np.searchsorted(self.cuts[k], place[some], "right")
+            low[some], high[some] = self.cuts[k][at - 1], self.cuts[k][at]
+        return low, high
+
+    def extended(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.smaller[symbol] + self.tree.rank(symbol, low), self.smaller[symbol] + self.tree.rank(symbol, high)
+
     def search(self, symbols: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """For every place in the patterns' ``symbols``, the group of suffixes equal to the ``depth`` symbols from there, or -1.
 
-        Matches are extended to the left one symbol at a time and cut back to
-        ``depth`` symbols on the right.  All patterns advance together.
+        Matches are extended to the left one symbol at a time.  Where the index
+        lacks the longer match, it is cut back on the right until it occurs, so
+        parts of foreign texts are found too.  All patterns advance together.
         """
         found = np.full(len(symbols), -1, np.int64)
         order = np.argsort(-size, kind="stable")
@@ -91,9 +111,14 @@ class FMIndex:
             low, high, depth = low[:n], high[:n], depth[:n]
             at = start[:n] + size[:n] - 1 - step
             symbol = symbols[at]
-            low = self.smaller[symbol] + self.tree.rank(symbol, low)
-            high = self.smaller[symbol] + self.tree.rank(symbol, high)
-            lost = low >= high
+            before = low
+            low, high = self.extended(symbol, low, high)
+            lost = np.flatnonzero((low >= high) & (depth > 0))
+            while len(lost):
+                depth[lost] = np.minimum(depth[lost], self.depth) - 1
+                low[lost], high[lost] = self.extended(symbol[lost], *self.alike(before[lost], depth[lost]))
+                lost = lost[(low[lost] >= high[lost]) & (depth[lost] > 0)]
+            lost = low >= high  # the index lacks the symbol itself
             depth = np.where(lost, 0, depth + 1)
             full = depth >= self.depth
             group = self.group[low[full]]

@@ -42,7 +42,8 @@ class Units:
 
 def word_units(texts: pa.Array) -> Units:
     words = split_words(texts)
-    return Units(words.hashes.astype(np.uint32), words.hashes, words.first, words.start, words.end, words.data)
+    hashes = words.hashes
+    return Units(hashes, hashes, words.first, words.start, words.end, words.data)
 
 
 def byte_units(texts: pa.Array) -> Units:
