@@ -43,8 +43,8 @@ def spread_out(payload: bytes) -> np.ndarray:
     return unpacked(payload)["x"].to_numpy(zero_copy_only=False)
 
 
-def to_blocks(docs: DataFrame, note: Callable[[pa.Array], bytes | None] = lambda text: None) -> DataFrame:
-    """Save ``doc_id`` and ``text`` as rows (block, n_bytes, payload, note) of a few megabytes of text each.
+def to_blocks(docs: DataFrame, note: Callable[[pa.Array], bytes | None] = lambda text: None, size: int = BLOCK_BYTES) -> DataFrame:
+    """Save ``doc_id`` and ``text`` as rows (block, n_bytes, payload, note) of about ``size`` bytes of text each.
 
     ``note`` works out, once, what later steps need to know of a block's texts.
     """
@@ -52,10 +52,10 @@ def to_blocks(docs: DataFrame, note: Callable[[pa.Array], bytes | None] = lambda
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                size = len(text_bytes(part["text"])[0])
+            for part in slices(batch, "text", size):
+                held = len(text_bytes(part["text"])[0])
                 payload = packed(pa.RecordBatch.from_arrays([part["doc_id"], part["text"].cast(pa.large_string())], ["doc_id", "text"]))
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([size]), pa.array([payload], pa.binary()),
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([held]), pa.array([payload], pa.binary()),
                                                   pa.array([note(part["text"])], pa.binary())], ["block", "n_bytes", "payload", "note"])
                 block += 1
 

@@ -25,6 +25,7 @@ from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import BYTE_CODES, STEP, mixed, powers, ragged, split_words, text_bytes
 
 CHUNK = 1 << 20  # units that are hashed at once, which bounds the memory of intermediate arrays
+NOTED_BYTES = 1_500_000  # text in a block whose stretches are stored with it
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
@@ -173,7 +174,7 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
         found = stretches(units_of(text), length, gram)
         return packed(pa.record_batch({"key": found.key, "start": found.start, "windows": found.windows}))
 
-    blocks = to_blocks(docs, note) if remember else to_blocks(docs)
+    blocks = to_blocks(docs, note, NOTED_BYTES) if remember else to_blocks(docs)
     ranges = key_ranges(blocks, 16 / length + 0.05)
     parts = key_ranges(blocks, load)
 
