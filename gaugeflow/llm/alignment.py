@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ from gaugeflow.llm.blocks import packed, unpacked
 from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import ragged, slices
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
+BATCH = 10_000  # words that are encoded together
 # Both vocabularies always cut before a single space between a character other than a space and one that is no white space.
 WORD_BREAK = re.compile(r" (?<!  )(?=\S)")
 DIGITS = 7  # room for the digits of a token id
@@ -103,9 +105,14 @@ def load_pair(a_path: str, b_path: str) -> Pair:
     return Pair(a_file, b_file, Vocabulary.of(a_tokens), Vocabulary.of(b_tokens), np.array([ids.get(t, -1) for t in a_tokens]))
 
 
-def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    count = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for x in lists for i in x), np.int64, int(count.sum())), count
+def token_ids(words: list[str], encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words one after another, and how many each word has."""
+    ids, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), BATCH):
+        lists = encode(words[i:i + BATCH])
+        count.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(count[-1].sum())))
+    return np.concatenate(ids), np.concatenate(count)
 
 
 @dataclass
@@ -128,7 +135,7 @@ class AlignedWords:
 def align(words: list[str], pair: Pair, encoders) -> AlignedWords:
     raw = [b" " + w.encode() for w in words]
     size = np.fromiter(map(len, raw), np.int64, len(raw))
-    (a, n_a), (b, n_b) = (flat(encode(words)) for encode in encoders)
+    (a, n_a), (b, n_b) = (token_ids(words, encode) for encode in encoders)
     word_a, word_b = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
     sound = (np.bincount(word_a, pair.a.size[a], len(words)) == size) & (np.bincount(word_b, pair.b.size[b], len(words)) == size)
     data = np.frombuffer(b"".join(w for w, s in zip(raw, sound) if s), np.uint8)
