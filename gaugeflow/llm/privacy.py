@@ -11,7 +11,7 @@ from gaugeflow.llm.storage import saved, table
 
 # Kind, pattern, a cheap test that every text with a match passes, and what a match must satisfy.
 # Possessive loops and the lookbehinds only spare the matcher work; they match the same strings.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
@@ -117,11 +117,11 @@ def telling_terms(found: DataFrame) -> DataFrame:
         F.slice("words", F.greatest(i + 1 - BESIDE, F.lit(1)), F.least(i, F.lit(BESIDE)) + 1 + BESIDE)).alias("beside")))
     terms = (holding.join(held.select("of").distinct(), "of", "left_semi").select("of", words.alias("words"))
              .select("of", F.explode(beside).alias("word")).select("of", "word.*")
-             .where((F.length("term") > 2) & ~F.col("term").contains(HIDDEN)).groupBy("of", "term").agg(F.min("beside").alias("beside")))
+             .where((F.col("term") != "") & ~F.col("term").contains(HIDDEN)).groupBy("of", "term").agg(F.min("beside").alias("beside")))
     terms = saved(terms, "words-with-identifiers")
     often = terms.groupBy("term").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS).select("term")
     spread = saved(found.select(F.explode(F.array_distinct(F.split(F.lower("text"), SPACES))).alias("term"))
-                   .join(often, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")), "word-counts")
+                   .groupBy("term").agg(F.count("*").alias("with_term")).join(often, "term", "left_semi"), "word-counts")
     # A term in more documents than this can't reach the share, so frequent words are never paired.
     rare = F.col("with_term") * LEAST_SHARE <= F.col("documents")
     most = held.agg(F.max("documents").alias("documents"))
