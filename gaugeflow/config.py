@@ -88,7 +88,10 @@ def spread(df):
     Only when the input has fewer partitions than the default parallelism
     (a small table stored as one row group); large inputs already arrive in
     many splits and are left as they are, so no shuffle is added at scale.
+    Streams are left as they arrive.
     """
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
