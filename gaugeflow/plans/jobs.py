@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.buckets import gap_rule, label
-from gaugeflow.operators import outliers, summaries
+from gaugeflow.config import materialize, shared_dir
+from gaugeflow.operators import outliers, summaries, tides
 from gaugeflow.operators.gaps import find_gaps, mark_gaps_for
 from gaugeflow.operators.resample import (
     legacy_series, resample, resample_from_origin, resample_period_end, rollup_minutes, with_sigma_band)
 from gaugeflow.operators.selection import (
     between_dates, finite_levels, in_month, last_days, valid_readings)
-from gaugeflow.plans import charts, exports, imports
+from gaugeflow.plans import charts, exports, history, imports
 from gaugeflow.sources import importlog, logs
-from gaugeflow.sources.tables import chart_requests, import_log, import_requests, log_lines, readings
+from gaugeflow.sources.tables import (
+    LOG_LINES_SCHEMA, chart_requests, import_log, import_requests, log_lines, readings, table_path)
+from gaugeflow.streaming.ingest import ingested_rows, start_ingest, stream_table
+from gaugeflow.streaming.live import current_statistics, start_live_statistics
 
 CHART_START, CHART_END = "2021-01-01", "2025-12-31"
 STATS = ("mean", "std", "min", "max", "count")
@@ -249,6 +253,44 @@ def file_rolling_mad(spark, root):
     return x.select("station", "source_file", "row_index", "timestamp_ms", "level", "median", "mad")
 
 
+# --- tides -------------------------------------------------------------------
+
+def _observed(spark, root):
+    """Cleaned ten-minute means, saved once: far smaller than the readings, and read by several steps."""
+    return materialize(cleaned_ten_minute_statistics(spark, root).select("station", "timestamp", F.col("mean").alias("observed")))
+
+
+def tide_and_surge(spark, root):
+    """Each station's cleaned ten-minute levels, split into the regular tide and the surge that remains."""
+    return tides.tide_and_surge(_observed(spark, root))
+
+
+def tide_amplitudes(spark, root):
+    """The amplitude of each of the four tides per station."""
+    return tides.tide_amplitudes(tides.fit_tides(_observed(spark, root)))
+
+
+def high_low_waters(spark, root):
+    """Time and level of every high and low water."""
+    return tides.high_low_waters(_observed(spark, root))
+
+
+def filled_levels(spark, root):
+    """A continuous ten-minute series: gaps of up to three days follow the tide."""
+    series = _observed(spark, root)
+    return tides.fill_gaps(series, tides.fit_tides(series))
+
+
+def storm_surges(spark, root):
+    """When each station's water stood unusually far above the tide."""
+    return tides.storm_surges(materialize(tide_and_surge(spark, root)))
+
+
+def sea_level_trend(spark, root):
+    """How fast the mean water level of each station rises, in millimetres per year."""
+    return tides.level_trend(materialize(tide_and_surge(spark, root)))
+
+
 # --- summaries ---------------------------------------------------------------
 
 def store_date_range(spark, root):
@@ -365,10 +407,6 @@ def legacy_uploaded_rows(spark, root):
 
 def streamed_ingest_rows(spark, root):
     """Run the ingest stream over the stored lines to completion and return the rows of all sound files."""
-    from gaugeflow.config import shared_dir
-    from gaugeflow.sources.tables import LOG_LINES_SCHEMA, table_path
-    from gaugeflow.streaming.ingest import ingested_rows, start_ingest, stream_table
-
     work = shared_dir(spark, "ingest")
     stream = stream_table(spark, table_path(root, "log_lines"), LOG_LINES_SCHEMA)
     q = start_ingest(spark, stream, import_log(spark, root), f"{work}/out", f"{work}/checkpoint")
@@ -376,6 +414,24 @@ def streamed_ingest_rows(spark, root):
     return ingested_rows(spark, f"{work}/out")
 
 
+def live_ten_minute_statistics(spark, root):
+    """Run the live statistics over the stored lines to completion and return what readers then see."""
+    work = shared_dir(spark, "live")
+    stream = stream_table(spark, table_path(root, "log_lines"), LOG_LINES_SCHEMA)
+    start_live_statistics(spark, stream, work, f"{work}/progress").awaitTermination()
+    return current_statistics(spark, work).drop("batch_id")
+
+
+def import_run_log(spark, root):
+    """What every file entry of the import requests read, cleaned away, replaced and added."""
+    return history.import_run_log(readings(spark, root), log_lines(spark, root), import_requests(spark, root))
+
+
+def series_around_imports(spark, root):
+    """The daily series of every station that an import request touched, before and after it."""
+    return history.request_history(readings(spark, root), log_lines(spark, root), import_requests(spark, root))
+
+
 # --- exports -----------------------------------------------------------------
 
 def all_month_log_lines(spark, root):
