@@ -21,7 +21,7 @@ from gaugeflow.operators.resample import (
     legacy_series, resample, resample_from_origin, resample_period_end, rollup_minutes, with_sigma_band)
 from gaugeflow.operators.selection import (
     between_dates, finite_levels, in_month, last_days, valid_readings)
-from gaugeflow.plans import charts, exports, history, imports
+from gaugeflow.plans import charts, exports, history, imports, reviews
 from gaugeflow.sources import importlog, logs
 from gaugeflow.sources.tables import (
     LOG_LINES_SCHEMA, chart_requests, import_log, import_requests, log_lines, readings, table_path)
@@ -432,6 +432,43 @@ def series_around_imports(spark, root):
     return history.request_history(readings(spark, root), log_lines(spark, root), import_requests(spark, root))
 
 
+# --- reviews -----------------------------------------------------------------
+
+def incoming_file_comparison(spark, root):
+    """What each incoming file would change in the store."""
+    return reviews.compare_incoming_files(readings(spark, root), log_lines(spark, root))
+
+
+def repaired_store(spark, root):
+    """The store with every file reduced to a single load."""
+    return reviews.repair_double_loads(readings(spark, root))
+
+
+def repaired_files(spark, root):
+    """Files that were loaded more than once."""
+    return reviews.repaired_files(readings(spark, root))
+
+
+def monthly_coverage(spark, root):
+    """How much of each month every station measured."""
+    return reviews.monthly_coverage(readings(spark, root))
+
+
+def import_log_reconciliation(spark, root):
+    """Whether the store holds the rows that the import log reports."""
+    return reviews.reconcile_import_log(readings(spark, root), import_log(spark, root))
+
+
+def rejected_log_lines(spark, root):
+    """Lines that the strict scan doesn't load, with the reason."""
+    return reviews.rejected_lines(log_lines(spark, root))
+
+
+def changed_chart_buckets(spark, root):
+    """Every chart bucket that the import requests change."""
+    return reviews.changed_buckets(readings(spark, root), replaced_store(spark, root))
+
+
 # --- exports -----------------------------------------------------------------
 
 def all_month_log_lines(spark, root):
@@ -442,6 +479,11 @@ def march_2024_log_lines(spark, root):
     return exports.month_lines(readings(spark, root), 2024, 3).select("station", "timestamp_ms", "line")
 
 
+def delivered_export_requests(spark, root):
+    """Write every stored export request as its own CSV file and list the files with what they hold."""
+    return exports.deliver_requests(spark, readings(spark, root), chart_requests(spark, root), shared_dir(spark, "deliveries"))
+
+
 # --- reports that accompany the jobs above ----------------------------------
 
 def cleaning_removals_per_file(spark, root):

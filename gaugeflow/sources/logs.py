@@ -173,9 +173,49 @@ def plain_path(uri: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")), "^file:(//)?(?=/)", "")
 
 
-def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def _underscored_files(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Log files below ``folders`` whose names begin with ``_`` or ``.``, which Spark's readers pass over."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            uri = files.next().getPath().toString()
+            name = uri.rsplit("/", 1)[-1]
+            # Names without an extension and checksums are marks that file systems and jobs leave.
+            if name[0] in "_." and "." in name[1:] and not name.endswith(".crc"):
+                found.append(uri)
+    return found
+
+
+def _read_streamed(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """``path, line_no, line`` of some files, read line by line in tasks."""
+    def read(batches):
+        import io
+        import itertools
+
+        import pandas as pd
+        from pyarrow import fs
+
+        for uri in (u for b in batches for u in b["uri"]):
+            path = uri.removeprefix("file:")
+            source, inner = (fs.LocalFileSystem(), path) if path != uri else fs.FileSystem.from_uri(uri)
+            with source.open_input_stream(inner) as raw:
+                lines = enumerate(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n"), 1)
+                while some := list(itertools.islice(lines, 50_000)):
+                    yield pd.DataFrame({"path": path, "line_no": [n for n, _ in some], "line": [x.removesuffix("\n") for _, x in some]})
+
+    paths = spark.createDataFrame([(u,) for u in uris], "uri string").repartition(min(len(uris), 1000))
+    return paths.mapInPandas(read, "path string, line_no long, line string")
+
+
+def read_log_files(spark: SparkSession, paths: list[str] | str, recursive: bool = False,
+                   line_end: str | None = None) -> DataFrame:
     """Read text log files as ``path, line_no, line``.
 
+    With ``recursive`` all files below the given folders are read.  Lines end
+    at a line feed, a carriage return or both, or only at ``line_end``.
+
     Line numbers come from the byte offset order inside each file: lines are
     numbered with a row index over ``(path, offset)`` blocks, so large files
     are spread over tasks.  Use this for real log folders; the scans above
@@ -183,7 +223,7 @@ def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     from gaugeflow.operators.ordering import with_row_index
 
-    df = spark.read.text(paths).select(
+    df = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=recursive).select(
         plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -191,4 +231,6 @@ def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
     # Within a split, monotonically increasing ids follow file order.
     df = with_row_index(df, ["path"], ["_start", "_mid"], F.col("_start"), out="_idx")
-    return df.select("path", (F.col("_idx") + 1).alias("line_no"), "line")
+    df = df.select("path", (F.col("_idx") + 1).alias("line_no"), "line")
+    hidden = _underscored_files(spark, [paths] if isinstance(paths, str) else paths) if recursive else []
+    return df.unionByName(_read_streamed(spark, hidden)) if hidden else df
