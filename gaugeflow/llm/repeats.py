@@ -25,7 +25,7 @@ from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import BYTE_CODES, STEP, mixed, powers, ragged, split_words, text_bytes
 
 CHUNK = 1 << 20  # units that are hashed at once, which bounds the memory of intermediate arrays
-NOTED_BYTES = 1_500_000  # text in a block whose stretches are stored with it
+NOTED_BYTES = 2_500_000  # text in a block whose stretches are stored with it
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
@@ -340,7 +340,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
             again[place] = True
         return again | many
 
-    return repeated(docs, byte_units, length, 32, sort_by_digits, later=False, apart=b"", remember=True, load=24.0)
+    return repeated(docs, byte_units, length, 32, sort_by_digits, later=False, apart=b"", remember=True, load=12.0)
 
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
