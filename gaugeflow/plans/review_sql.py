@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the jobs on tides and reviews return; see :mod:`gaugeflow.plans.sql`."""
 
-from gaugeflow.plans.sql import CLEANED_TEN_MINUTE_STATISTICS, STRICT_SCAN
+from gaugeflow.plans.sql import (
+    CLEANED_TEN_MINUTE_STATISTICS, DEVELOPMENT_CHART_SERIES, IQR_CLEANED_READINGS, REQUESTED_FILE_SUMMARY, STRICT_SCAN, TWO_STAGE_CLEANED_READINGS)
 
 _VALID = "isfinite(level) AND timestamp_ms > 946684800000"
 _EARLIER = "OVER (PARTITION BY station ORDER BY timestamp RANGE BETWEEN 10800000 PRECEDING AND 1 PRECEDING)"
@@ -64,3 +65,28 @@ x AS (SELECT filename, status, records_count, CASE WHEN status = 'ready' THEN co
              coalesce(n, 0) AS stored_rows, coalesce(stations, 0) AS stations FROM l FULL JOIN s USING (filename))
 SELECT *, stored_rows = expected_rows AS agrees FROM x
 """
+
+_PER_FILE = "SELECT station, source_file, count(*) AS n FROM {rows} GROUP BY ALL"
+
+CLEANING_REMOVALS_PER_FILE = f"""
+WITH f AS ({_PER_FILE.format(rows="(SELECT * FROM gauge_readings WHERE isfinite(level))")}),
+i AS ({_PER_FILE.format(rows=f"({IQR_CLEANED_READINGS})")}), h AS ({_PER_FILE.format(rows=f"({TWO_STAGE_CLEANED_READINGS})")})
+SELECT station, source_file, f.n AS rows_in, f.n - coalesce(i.n, 0) AS removed_iqr, coalesce(i.n, 0) - coalesce(h.n, 0) AS removed_hampel
+FROM f LEFT JOIN i USING (station, source_file) LEFT JOIN h USING (station, source_file)
+"""
+
+IQR_REMOVED_PER_FILE = f"SELECT station, source_file, rows_in AS rows, removed_iqr AS removed FROM ({CLEANING_REMOVALS_PER_FILE})"
+
+IMPORT_FILE_TOTALS = f"""
+SELECT count(*) FILTER (status = 'ready') AS files_processed, CAST(sum(kept_rows) AS BIGINT) AS records_count,
+       CAST(sum(removed_rows) AS BIGINT) AS outliers_removed FROM ({REQUESTED_FILE_SUMMARY})
+"""
+
+LEGACY_SELECTION_SUMMARY = """
+SELECT station, count(*) AS count, min(level) AS min_level, max(level) AS max_level FROM gauge_readings
+WHERE isfinite(level) AND timestamp_ms BETWEEN 1672531200000 AND 1704067199000 GROUP BY ALL
+"""
+
+DEVELOPMENT_CHART_SUMMARY = f"""
+SELECT station, count(*) AS rows, CAST(sum(count) AS BIGINT) AS total_records FROM ({DEVELOPMENT_CHART_SERIES}) GROUP BY ALL
+"""

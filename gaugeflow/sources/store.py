@@ -20,6 +20,7 @@ a month emptied by the import disappears).
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,9 +46,13 @@ def write_store(df: DataFrame, path: str) -> None:
      .write.partitionBy("month").mode("errorifexists").parquet(path))
 
 
-def read_store(spark: SparkSession, *paths: str, touched: DataFrame | None = None) -> DataFrame:
+def read_store(spark: SparkSession, *paths: str, touched: DataFrame | None = None, since_ms: int | None = None,
+               until_ms: int | None = None) -> DataFrame:
     """Read one or more store folders; later folders replace the months they hold.
 
+    With ``since_ms`` or ``until_ms`` (both included) only readings of that time
+    are returned, and only the folders of its months are read.
+
     With ``touched`` (a ``month`` column, as written by :class:`ImportRun`),
     those months of the older folders are replaced even where the newer folder
     has no rows left for them, so a month emptied by an import disappears.
@@ -55,7 +60,12 @@ def read_store(spark: SparkSession, *paths: str, touched: DataFrame | None = Non
     from pyspark.sql import types as T
 
     schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField("month", T.StringType())])
-    frames = [spark.read.schema(schema).parquet(p) for p in paths]
+    wanted = F.lit(True)
+    for bound, side in ((since_ms, "__ge__"), (until_ms, "__le__")):
+        if bound is not None:
+            month = datetime.datetime.fromtimestamp(bound / 1000, datetime.timezone.utc).strftime("%Y-%m")
+            wanted = wanted & getattr(F.col("month"), side)(month) & getattr(F.col("timestamp_ms"), side)(bound)
+    frames = [spark.read.schema(schema).parquet(p).where(wanted) for p in paths]
     out = frames[-1]
     for older in reversed(frames[:-1]):
         replaced = out.select("month").distinct()
