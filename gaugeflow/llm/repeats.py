@@ -258,9 +258,9 @@ def repeated(docs: DataFrame, units_of: Callable, length: int, gram: int, match:
                 gone = np.append(begins[length:], begins[-1])[:len(units.symbols)] > begins[:len(units.symbols)]
                 yield kept_texts(batch, units, gone, apart)
 
-    blocks = blocks.join(saved(gathered(replies(blocks, send_anchors, count_anchors)), "anchors").withColumnRenamed("answers", "anchors"), "block", "left")
+    blocks = blocks.join(saved(gathered(replies(blocks, send_anchors, count_anchors)), "anchors").withColumnRenamed("answers", "anchors").hint("merge"), "block", "left")
     windows = saved(gathered(replies(blocks, send_stretches, find_windows)), "windows").withColumnRenamed("answers", "windows")
-    return blocks.join(windows, "block", "left").mapInPandas(strip, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
+    return blocks.join(windows.hint("merge"), "block", "left").mapInPandas(strip, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
 
 
 def kept_texts(batch: pa.RecordBatch, units: Units, gone: np.ndarray, apart: bytes) -> pd.DataFrame:
