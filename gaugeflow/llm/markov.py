@@ -9,7 +9,7 @@ vocabulary, and a text's probability covers every one of its words.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,10 +26,10 @@ STATES = 12
 HEAD = 2_000  # words that are classes of their own
 SHAPES = 1_024  # classes of the other words
 CLASSES = HEAD + SHAPES
-WARM_TOKENS = 200_000  # of a first fit on a few blocks; the rounds after it use the whole corpus
-WARM_ROUNDS = 25
-ROUNDS = 2
 SPAN = 64  # tokens that training takes as one sequence
+SLICES = 8  # the model is renewed after each of these equal parts of the corpus
+PASSES = 5  # over the whole corpus, at most
+LEAST_GAIN = 0.01  # of the log-likelihood per token; a pass that gains less is the last
 END = np.uint64(SHAPES - 1)  # the token after every text
 
 
@@ -43,16 +43,23 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def expect(classes: np.ndarray, size: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected counts of first states, transitions and emissions for rows of classes with ``size`` tokens each."""
+def expect(classes: np.ndarray, size: np.ndarray, opens: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected counts of first states, transitions and emissions, and the log-likelihood, of rows with ``size`` classes each.
+
+    Rows that open a text begin with the model's first states, the others with its usual ones.
+    """
     start, move, emit = model
     order = np.argsort(-size, kind="stable")
-    classes, size = classes[order], size[order]
+    classes, size, opens = classes[order], size[order], opens[order]
+    first = np.where(opens[:, None], start, np.linalg.matrix_power(move, SPAN)[0])
     live = [int(np.searchsorted(-size, -t, "left")) for t in range(classes.shape[1])]  # rows longer than t
-    ahead = np.zeros((*classes.shape, STATES), np.float32)
+    ahead, fit = np.zeros((*classes.shape, STATES), np.float32), 0.0
     for t, n in enumerate(live):
-        p = (start if t == 0 else ahead[:n, t - 1] @ move) * emit[classes[:n, t]]
-        ahead[:n, t] = p / p.sum(axis=1, keepdims=True)
+        p = (first if t == 0 else ahead[:n, t - 1] @ move) * emit[classes[:n, t]]
+        scale = p.sum(axis=1, keepdims=True)
+        ahead[:n, t] = p / scale
+        fit += float(np.log(scale).sum(dtype=np.float64))
     moves, back = np.zeros((STATES, STATES)), np.ones((len(size), STATES), np.float32)
     for t in reversed(range(len(live))):
         n = live[t]
@@ -68,7 +75,7 @@ def expect(classes: np.ndarray, size: np.ndarray, model: tuple[np.ndarray, np.nd
     real = np.arange(classes.shape[1]) < size[:, None]
     flat, weight = classes[real], ahead[real]
     emits = np.stack([np.bincount(flat, weight[:, k], CLASSES) for k in range(STATES)], axis=1)
-    return ahead[:, 0].sum(axis=0), moves, emits
+    return ahead[opens, 0].sum(axis=0), moves, emits, fit
 
 
 def model_of(counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,11 +86,54 @@ def model_of(counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndar
     return tuple(x.astype(np.float32) for x in ((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0)))
 
 
-def spans(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts cut into rows of at most ``SPAN`` tokens."""
-    cuts = np.concatenate([np.arange(a, b, SPAN) for a, b in zip(first[:-1], first[1:])] or [np.zeros(0, int)]).astype(np.int64)
-    size = np.diff(np.append(cuts, first[-1]))
-    return classes[np.minimum(cuts[:, None] + np.arange(SPAN), max(len(classes) - 1, 0))], size
+def spans(classes: np.ndarray, first: np.ndarray, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One of ``parts`` equal shares of the texts' rows of at most ``SPAN`` tokens: classes, sizes, and which rows open a text."""
+    rows = -(-np.diff(first) // SPAN)
+    within = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
+    cuts = np.repeat(first[:-1], rows) + within * SPAN
+    size = np.minimum(np.repeat(first[1:], rows) - cuts, SPAN)
+    cuts, size, within = (x[part::parts] for x in (cuts, size, within))
+    return classes[np.minimum(cuts[:, None] + np.arange(SPAN), max(len(classes) - 1, 0))], size, within == 0
+
+
+def trained(classed: DataFrame, rows_of: Callable[[object, int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit the model to all rows that ``rows_of(block, part, parts)`` gives, by incremental Baum-Welch.
+
+    Each step adds up the expected counts of one slice of every block across
+    the partitions; they replace that slice's earlier counts, and the model is
+    renewed from the counts of all slices.  Only sums reach the driver: one
+    row per word class, whatever the size of the corpus.
+    """
+    rng = np.random.default_rng(5)
+    model = model_of((np.ones(STATES), rng.random((STATES, STATES)) + 5 * np.eye(STATES), rng.random((CLASSES, STATES))))
+    columns = [f"s{k}" for k in range(STATES)]
+    sums, before = np.zeros((SLICES, 2 + STATES + CLASSES, STATES)), -np.inf
+    for _ in range(PASSES):
+        for part in range(SLICES):
+
+            def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                total = np.zeros(sums.shape[1:])
+                for group in batches:
+                    for block in group.itertuples(index=False):
+                        classes, size, opens = rows_of(block, part, SLICES)
+                        if len(size):
+                            start, move, emit, fit = expect(classes, size, opens, model)
+                            total += np.vstack([np.eye(1, STATES) * fit + np.eye(1, STATES, 1) * size.sum(), start, move, emit])
+                used = np.flatnonzero(total.any(axis=1))
+                yield pd.DataFrame(total[used], columns=columns).assign(cell=used)
+
+            cells = classed.mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", cell int").groupBy("cell").agg(
+                *(F.sum(c).alias(c) for c in columns)).collect()
+            sums[part] = 0
+            for r in cells:
+                sums[part, r.cell] = r[1:]
+            _, start, move, emit = np.split(sums.sum(axis=0), [1, 2, 2 + STATES])
+            model = model_of((start[0], move, emit))
+        fit, size = sums[:, 0, :2].sum(axis=0)
+        if fit / max(size, 1) - before < LEAST_GAIN:
+            break
+        before = fit / max(size, 1)
+    return model
 
 
 def forward(classes: np.ndarray, first: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
@@ -191,38 +241,12 @@ def score(docs: DataFrame, fold: int | None = None, folds: int = 5) -> DataFrame
         docs = unpacked(row.docs)
         return spread_out(row.payload), np.append(0, np.cumsum(docs["n_tokens"].to_numpy())), docs
 
-    def training_spans(row) -> tuple[np.ndarray, np.ndarray]:
-        classes, first, docs = read(row)
-        use = spread_out(row.learn).astype(bool)
-        return spans(classes[np.repeat(use, np.diff(first))], np.append(0, np.cumsum(np.diff(first)[use])))
-
-    rng = np.random.default_rng(5)
-    model = model_of((np.ones(STATES), rng.random((STATES, STATES)) + 5 * np.eye(STATES), rng.random((CLASSES, STATES))))
-    warm = [training_spans(r) for r in classed.orderBy(F.xxhash64("payload")).limit(4).collect()]
-    warm = [(c[:WARM_TOKENS // SPAN // 4], s[:WARM_TOKENS // SPAN // 4]) for c, s in warm if len(s)]
-    if warm:
-        rows, size = (np.concatenate(x) for x in zip(*warm))
-        for _ in range(WARM_ROUNDS):
-            model = model_of(expect(rows, size, model))
-
-    for _ in range(ROUNDS):
-        known = docs.sparkSession.sparkContext.broadcast(model)
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
-            for group in batches:
-                for row in group.itertuples(index=False):
-                    classes, size = training_spans(row)
-                    if len(size):
-                        sums += np.concatenate([x.ravel() for x in expect(classes, size, known.value)])
-            yield pd.DataFrame({"cell": np.arange(len(sums)), "n": sums})
-
-        cells = classed.mapInPandas(count, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).collect()  # one row per parameter
-        sums = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
-        sums[[r.cell for r in cells]] = [r.n for r in cells]
-        start, move, emit = np.split(sums, [STATES, STATES + STATES * STATES])
-        model = model_of((start, move.reshape(STATES, STATES), emit.reshape(CLASSES, STATES)))
+    def learnt_rows(row, part: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        classes, first, _ = read(row)
+        use, size = spread_out(row.learn).astype(bool), np.diff(first)
+        return spans(classes[np.repeat(use, size)], np.append(0, np.cumsum(size[use])), part, parts)
 
+    model = trained(classed, learnt_rows)
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

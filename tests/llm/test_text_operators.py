@@ -1,5 +1,6 @@
 """Text operators on small tables, against brute force, with nulls, empty texts, repeated rows and clashing columns."""
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -83,7 +84,9 @@ def test_scores(docs, none):
     for r in markov.score(rows, fold=1).collect():
         assert (r.n_tokens, r.train_tokens) == (len(words[r.doc_id]), sum(learnt.values()))
         assert r.n_known == sum(w in learnt for w in words[r.doc_id])
-        assert r.score < 0 and r.base_score < 0
+        whole = sum(learnt.values()) + 0.5 * (len(learnt) + 1)
+        assert math.isclose(r.base_score, sum(math.log10((learnt[w] + 0.5) / whole) for w in words[r.doc_id]), rel_tol=1e-9)
+        assert r.score < 0
     assert markov.score(none).count() == 0
 
 
@@ -102,6 +105,40 @@ def test_forward_is_exact():
     assert np.allclose(10**got, [total, (start * emit[5]).sum()], rtol=1e-6)
 
 
+def test_expected_counts_are_those_of_all_paths():
+    import itertools
+
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    model = markov.model_of((rng.random(markov.STATES), rng.random((markov.STATES,) * 2), rng.random((markov.CLASSES, markov.STATES))))
+    start, move, emit = (x.astype(float) for x in model)
+    texts = np.array([3, 1, 7, 5, 3])  # two texts, of three classes and of two
+    first, moves, emits, fit = np.zeros_like(start), np.zeros_like(move), np.zeros_like(emit), 0.0
+    for seen in (texts[:3], texts[3:]):
+        paths = list(itertools.product(range(markov.STATES), repeat=len(seen)))
+        chance = np.array([start[p[0]] * np.prod([move[a, b] for a, b in itertools.pairwise(p)]) * np.prod([emit[c, k] for c, k in zip(seen, p)]) for p in paths])
+        fit += np.log(chance.sum())
+        for p, w in zip(paths, chance / chance.sum()):
+            first[p[0]] += w
+            for a, b in itertools.pairwise(p):
+                moves[a, b] += w
+            for c, k in zip(seen, p):
+                emits[c, k] += w
+    got = markov.expect(*markov.spans(texts, np.array([0, 3, 5])), model)
+    assert all(np.allclose(a, b, rtol=1e-4, atol=1e-5) for a, b in zip(got, (first, moves, emits, fit)))
+
+
+def test_training_rows_cover_every_text_once():
+    import numpy as np
+
+    first = np.array([0, 1, 130, 194, 194 + 65])
+    classes = np.arange(first[-1])
+    parts = [markov.spans(classes, first, i, 3) for i in range(3)]
+    assert sorted(c for rows, size, _ in parts for row, n in zip(rows, size) for c in row[:n]) == list(classes)
+    assert sorted(row[0] for rows, _, opens in parts for row in rows[opens]) == list(first[:-1])
+
+
 def test_pieces_equal_the_library(docs, none):
     import os
 
