@@ -27,7 +27,7 @@ HEAD = 2_000  # words that are classes of their own
 SHAPES = 1_024  # classes of the other words
 CLASSES = HEAD + SHAPES
 SPAN = 64  # tokens that training takes as one sequence
-SLICES = 8  # the model is renewed after each of these equal parts of the corpus
+SLICES = 8  # the model is renewed after each of these parts of the corpus
 PASSES = 5  # over the whole corpus, at most
 LEAST_GAIN = 0.01  # of the log-likelihood per token; a pass that gains less is the last
 END = np.uint64(SHAPES - 1)  # the token after every text
@@ -86,20 +86,19 @@ def model_of(counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndar
     return tuple(x.astype(np.float32) for x in ((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0)))
 
 
-def spans(classes: np.ndarray, first: np.ndarray, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One of ``parts`` equal shares of the texts' rows of at most ``SPAN`` tokens: classes, sizes, and which rows open a text."""
+def spans(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut into rows of at most ``SPAN`` tokens: their classes, their sizes, and which of them open a text."""
     rows = -(-np.diff(first) // SPAN)
     within = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
     cuts = np.repeat(first[:-1], rows) + within * SPAN
     size = np.minimum(np.repeat(first[1:], rows) - cuts, SPAN)
-    cuts, size, within = (x[part::parts] for x in (cuts, size, within))
     return classes[np.minimum(cuts[:, None] + np.arange(SPAN), max(len(classes) - 1, 0))], size, within == 0
 
 
-def trained(classed: DataFrame, rows_of: Callable[[object, int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fit the model to all rows that ``rows_of(block, part, parts)`` gives, by incremental Baum-Welch.
+def trained(classed: DataFrame, rows_of: Callable[[object], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit the model to the rows that ``rows_of`` gives for each block, by incremental Baum-Welch.
 
-    Each step adds up the expected counts of one slice of every block across
+    Each step adds up the expected counts of one slice of the blocks across
     the partitions; they replace that slice's earlier counts, and the model is
     renewed from the counts of all slices.  Only sums reach the driver: one
     row per word class, whatever the size of the corpus.
@@ -115,14 +114,14 @@ def trained(classed: DataFrame, rows_of: Callable[[object, int, int], tuple[np.n
                 total = np.zeros(sums.shape[1:])
                 for group in batches:
                     for block in group.itertuples(index=False):
-                        classes, size, opens = rows_of(block, part, SLICES)
+                        classes, size, opens = rows_of(block)
                         if len(size):
                             start, move, emit, fit = expect(classes, size, opens, model)
                             total += np.vstack([np.eye(1, STATES) * fit + np.eye(1, STATES, 1) * size.sum(), start, move, emit])
                 used = np.flatnonzero(total.any(axis=1))
                 yield pd.DataFrame(total[used], columns=columns).assign(cell=used)
 
-            cells = classed.mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", cell int").groupBy("cell").agg(
+            cells = classed.where(F.col("slice") == part).mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", cell int").groupBy("cell").agg(
                 *(F.sum(c).alias(c) for c in columns)).collect()
             sums[part] = 0
             for r in cells:
@@ -233,18 +232,19 @@ def score(docs: DataFrame, fold: int | None = None, folds: int = 5) -> DataFrame
                 yield pd.DataFrame({
                     "payload": [squeeze(classes[which])], "learn": [squeeze(learnt(batch, first)[first[:-1]].astype(np.int8))],
                     "docs": [packed(pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(first), "n_known": add((times > 0).astype(np.int64)),
-                                                     "base_score": add(base), "within": add(within)}))]})
+                                                     "base_score": add(base), "within": add(within)}))],
+                    "slice": [((row.block >> 32) + row.block) % SLICES]})
 
-    classed = saved(blocks.join(gathered(counted), "block").mapInPandas(classify, "payload binary, learn binary, docs binary"), "classes")
+    classed = saved(blocks.join(gathered(counted), "block").mapInPandas(classify, "payload binary, learn binary, docs binary, slice int"), "classes", split="slice")
 
     def read(row) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
         docs = unpacked(row.docs)
         return spread_out(row.payload), np.append(0, np.cumsum(docs["n_tokens"].to_numpy())), docs
 
-    def learnt_rows(row, part: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def learnt_rows(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         classes, first, _ = read(row)
         use, size = spread_out(row.learn).astype(bool), np.diff(first)
-        return spans(classes[np.repeat(use, size)], np.append(0, np.cumsum(size[use])), part, parts)
+        return spans(classes[np.repeat(use, size)], np.append(0, np.cumsum(size[use])))
 
     model = trained(classed, learnt_rows)
     known = docs.sparkSession.sparkContext.broadcast(model)

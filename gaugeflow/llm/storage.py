@@ -26,17 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     return root
 
 
-def saved(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+def saved(df: DataFrame, name: str, rows: int | None = None, split: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and continue from the written table.
 
     The written copy cuts the lineage and survives the loss of any executor.
     Where the caller knows about how many ``rows`` there are, small tables go
-    to few files instead of one for each shuffle partition.
+    to few files instead of one for each shuffle partition.  Readers that want
+    one value of the last column, ``split``, read the files of that value only.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     if rows is not None:
         df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE))
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=split)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

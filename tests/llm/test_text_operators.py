@@ -134,9 +134,9 @@ def test_training_rows_cover_every_text_once():
 
     first = np.array([0, 1, 130, 194, 194 + 65])
     classes = np.arange(first[-1])
-    parts = [markov.spans(classes, first, i, 3) for i in range(3)]
-    assert sorted(c for rows, size, _ in parts for row, n in zip(rows, size) for c in row[:n]) == list(classes)
-    assert sorted(row[0] for rows, _, opens in parts for row in rows[opens]) == list(first[:-1])
+    rows, size, opens = markov.spans(classes, first)
+    assert [c for row, n in zip(rows, size) for c in row[:n]] == list(classes)
+    assert list(rows[opens, 0]) == list(first[:-1])
 
 
 def test_pieces_equal_the_library(docs, none):
