@@ -20,7 +20,8 @@ from gaugeflow.operators.gaps import find_gaps, mark_gaps_for
 from gaugeflow.operators.resample import (
     legacy_series, resample, resample_from_origin, resample_period_end, rollup_minutes, with_sigma_band)
 from gaugeflow.operators.selection import (
-    between_dates, finite_levels, in_month, last_days, valid_readings)
+    after_floor, between_dates, finite_levels, in_month, last_days, valid_readings)
+from gaugeflow.operators.smoothing import kalman_levels
 from gaugeflow.plans import charts, exports, history, imports, reviews
 from gaugeflow.sources import importlog, logs
 from gaugeflow.sources.tables import (
@@ -226,6 +227,11 @@ def two_stage_cleaned_readings(spark, root):
     return outliers.clean_two_stage(finite_levels(readings(spark, root))).select(*READING_COLUMNS)
 
 
+def kalman_filtered_levels(spark, root):
+    """The cleaned readings of each station without waves and sensor noise, at the full sampling rate."""
+    return kalman_levels(after_floor(two_stage_cleaned_readings(spark, root)))
+
+
 def cleaned_ten_minute_statistics(spark, root):
     c = outliers.clean_two_stage(finite_levels(readings(spark, root)))
     return resample(valid_readings(c), "10min", ["station"]).select("station", "timestamp", *STATS)
