@@ -159,7 +159,8 @@ def score(docs: DataFrame, fold: int | None = None, folds: int = 5) -> DataFrame
     ``folds``; without ``fold``, all documents are learnt from, as are those
     without an id.  ``base_score`` is the log10 probability by smoothed word
     frequencies, ``score`` that by the hidden Markov model.  A null text is
-    empty and consists of its end only.
+    empty and consists of its end only.  Repeated rows are scored and learnt from
+    each time; an empty table gives no rows.
     """
     blocks = to_blocks(docs)
     ranges = key_ranges(blocks, 1.0)
