@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.graph import components, linked
+from gaugeflow.llm.graph import components, linked, links
 from gaugeflow.llm.repeats import gram_hashes
 from gaugeflow.llm.storage import saved, table
 from gaugeflow.llm.words import mixed, slices, split_words
@@ -64,7 +64,10 @@ def rows_with(docs: DataFrame, make, schema: str) -> DataFrame:
 
 
 def sketches(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """(id, key, bands): a hash of each text's set of n-grams, and of each band of its MinHash signature."""
+    """(id, key, bands, signature): a hash of each text's set of n-grams and of each band of its MinHash values.
+
+    ``signature`` holds one byte of each of these values.
+    """
     scale = np.random.default_rng(3).integers(0, 2**31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -72,14 +75,18 @@ def sketches(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
         filled = np.flatnonzero(np.diff(first))
         low = (grams >> np.uint64(32)).astype(np.uint32)
         out = np.zeros((bands, len(filled)), np.uint64)
+        signature = np.zeros((len(filled), bands * rows), np.uint8)
         for i in range(bands * rows if len(filled) else 0):
             least = np.minimum.reduceat((low ^ scale[-1 - i]) * scale[i], first[filled])
+            signature[:, i] = least & np.uint32(255)
             out[i // rows] = mixed(out[i // rows] + least + np.uint64(i))
         keys = pa.array(set_hashes(grams, first), mask=np.diff(first) == 0)
-        offsets = np.append(0, np.cumsum((np.diff(first) > 0) * bands)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([part["id"], keys, pa.ListArray.from_arrays(offsets, out.T.ravel().view(np.int64))], ["id", "key", "bands"])
+        before = np.append(0, np.cumsum(np.diff(first) > 0)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(before * bands, out.T.ravel().view(np.int64))
+        signatures = pa.Array.from_buffers(pa.binary(), len(before) - 1, [None, pa.py_buffer(before * (bands * rows)), pa.py_buffer(signature)])
+        return pa.RecordBatch.from_arrays([part["id"], keys, lists, signatures], ["id", "key", "bands", "signature"])
 
-    return rows_with(docs, make, "id long, key long, bands array<long>")
+    return rows_with(docs, make, "id long, key long, bands array<long>, signature binary")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -114,28 +121,62 @@ def similar_sets(threshold: float):
     return compare
 
 
+def similar_signatures(threshold: float, hashes: int):
+    """Compares lists of signatures: which pairs can have this similarity, allowing for six standard errors."""
+    least = hashes * threshold - 6 * math.sqrt(hashes * threshold * (1 - threshold))
+
+    def compare(left: list[bytes], right: list[bytes]) -> np.ndarray:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), hashes).T.copy() for x in (left, right))
+        same = np.zeros((len(left), len(right)), np.uint16)
+        for x, y in zip(a, b):
+            same += x[:, None] == y
+        return same >= least
+
+    return compare
+
+
+def candidate_groups(sets: DataFrame, threshold: float, hashes: int) -> DataFrame:
+    """(key, root) for each set of n-grams that may be similar to another one; similar sets share a root.
+
+    ``sets`` has the columns key, bands and signature.  Sharing a band is not
+    enough to join a group: sets that meet there are first compared by their
+    whole signatures, so texts with a common template do not chain into one
+    group.  Bands in which the same sets meet are compared once.
+    """
+    banded = saved(sets.select("key", F.posexplode("bands").alias("band", "hash")), "bands")
+    meeting = (banded.groupBy("band", "hash").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(key))").alias("members")).where("n > 1")
+               .groupBy("n", "members").agg(F.min(F.struct("band", "hash")).alias("at")).select("at.*"))
+    items = (banded.join(meeting, ["band", "hash"]).select("key", F.xxhash64("band", "hash").alias("root"))
+             .join(sets.select("key", "signature"), "key")
+             .select(F.col("key").alias("id"), "root", F.lit(1).alias("weight"), F.col("signature").alias("content")))
+    near = saved(links(items, similar_signatures(threshold, hashes)).where("links > 0").select("id", "root"), "near")
+    groups = components(near.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    return groups.unionByName(groups.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "key")
+
+
+def row_name(doc_id: Column, text: Column) -> Column:
+    """The id of a document; one without an id goes by a hash of its text."""
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(F.coalesce(text.cast("string"), F.lit(""))))
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """(doc, class_id, n_links): the class of each document, and how many others are similar to it.
 
     Documents are similar if their sets of lower-case word n-grams have at
     least this Jaccard similarity.  A class holds all documents that links
     connect; ``class_id`` is its smallest ``doc_id``.  Texts with equal sets
-    count as one item with a weight.  Band hashes give candidate groups, inside
-    which all pairs are verified on the full sets.  Null texts and texts without words are alone,
-    with their own id.  Rows without a ``doc_id`` take part; a class that has
-    no id at all has a null ``class_id``.
+    count as one item with a weight.  Band hashes and signatures give candidate
+    groups, inside which all pairs are verified on the full sets.  Null texts
+    and texts without words are alone, with their own id.  Rows without a
+    ``doc_id`` take part under a hash of their text.
     """
     bands, rows = choose_bands(threshold)
     text = F.col("text").cast("string").alias("text")
-    name = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    name = row_name(F.col("doc_id"), F.col("text"))
     sketched = saved(sketches(docs.select(name.alias("id"), text), size, bands, rows), "sketches")
     sets = sketched.where("key is not null").groupBy("key").agg(
-        F.min("id").alias("id"), F.count("*").alias("weight"), F.any_value("bands").alias("bands"))
-    banded = saved(sets.select("key", F.posexplode("bands").alias("band", "hash")), "bands")
-    meeting = banded.groupBy("band", "hash").agg(F.min("key").alias("low"), F.count("*").alias("n")).where("n > 1")
-    groups = components(banded.join(meeting, ["band", "hash"]).select(F.col("key").alias("a"), F.col("low").alias("b")))
-    groups = saved(groups.unionByName(groups.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "key")
-                   .join(sets.select("key", "id", "weight"), "key"), "groups")
+        F.min("id").alias("id"), F.count("*").alias("weight"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature"))
+    groups = saved(candidate_groups(sets, threshold, bands * rows).join(sets.select("key", "id", "weight"), "key"), "groups")
     texts = docs.select(name.alias("id"), text).join(groups.select("id"), "id", "left_semi")
     items = groups.drop("id").join(shingle_sets(texts, size), "key").select(F.col("key").alias("id"), "root", "weight", "content")
     found = linked(items, similar_sets(threshold)).select(F.col("id").alias("key"), "links", "root")
