@@ -19,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of every group of near copies, that with the smallest id."""
     found = similar_texts.near_copies(docs)
-    own = F.coalesce(F.col("doc.doc_id").cast("long"), F.xxhash64(F.col("doc.text").cast("string")))
+    own = similar_texts.row_name(F.col("doc.doc_id"), F.col("doc.text"))
     return found.where(own == F.col("class_id")).dropDuplicates(["class_id"]).select("doc.*")
 
 
