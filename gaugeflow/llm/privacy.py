@@ -115,7 +115,7 @@ def telling_terms(found: DataFrame) -> DataFrame:
     words = F.split(F.lower(replaced(F.col("text"), F.col("spans"), lambda s: F.lit(HIDDEN))), SPACES)
     beside = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.xxhash64(
         F.slice("words", F.greatest(i + 1 - BESIDE, F.lit(1)), F.least(i, F.lit(BESIDE)) + 1 + BESIDE)).alias("beside")))
-    terms = (holding.join(held.select("of").distinct(), "of", "left_semi").select("of", words.alias("words"))
+    terms = (holding.join(held, "of", "left_semi").select("of", words.alias("words"))
              .select("of", F.explode(beside).alias("word")).select("of", "word.*")
              .where((F.col("term") != "") & ~F.col("term").contains(HIDDEN)).groupBy("of", "term").agg(F.min("beside").alias("beside")))
     terms = saved(terms, "words-with-identifiers")
@@ -159,6 +159,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
         return found
     held = (packed.select(text.alias("text")).select(F.xxhash64("text").alias("of"), F.explode(F.array_distinct(F.split(F.lower("text"), SPACES))).alias("term"))
             .join(terms, "term", "left_semi").groupBy("of").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    held = saved(held, "texts-with-terms")  # of known size, so whole texts are shuffled only if these are many
     more = matches(F.col("text"), term_pattern(F.col("terms")), TERM, len(KINDS))
     return (found.join(held, F.xxhash64("text") == F.col("of"), "left")
             .select("doc", "text", F.when(F.col("terms").isNull(), F.col("spans"))
