@@ -192,12 +192,15 @@ def _rolling_arrow(x: DataFrame, keys: list[str], half_window: int | str, with_m
         if n >= width:
             full[h:n - h] = True
         full &= home
-        if full.any():
-            frames = sliding_window_view(levels, width)[np.nonzero(full)[0] - h]
+        rows = np.nonzero(full)[0]
+        step = max(1, 2_000_000 // width)  # frames copied at a time, whatever the window
+        for begin in range(0, len(rows), step):
+            part = rows[begin:begin + step]
+            frames = sliding_window_view(levels, width)[part - h]
             m = np.median(frames, axis=1)
-            med[full] = m
+            med[part] = m
             if with_mad:
-                mad[full] = np.median(np.abs(frames - m[:, None]), axis=1)
+                mad[part] = np.median(np.abs(frames - m[:, None]), axis=1)
         for i in np.nonzero(home & ~full)[0]:
             w = levels[max(i - h, 0):min(i + h, n - 1) + 1]
             m = np.median(w)
