@@ -20,7 +20,7 @@ from gaugeflow.functions.buckets import (
     THINNED, WIDTHS, bucket_start, gap_rule, gap_rule_cols, label, normalize_frequency)
 from gaugeflow.functions.levels import is_finite, std_or_zero
 from gaugeflow.functions.timecols import date_to_ms, iso_label, parse_date_param
-from gaugeflow.operators.gaps import break_markers, mark_and_thin, mark_gaps, mark_gaps_for, series_block
+from gaugeflow.operators.gaps import break_markers, chart_buckets, mark_and_thin, mark_gaps, mark_gaps_for, series_block
 from gaugeflow.operators.ordering import with_row_index
 from gaugeflow.operators.resample import bucket_stats, resample, rollup_minutes
 from gaugeflow.operators.selection import between_dates, last_days, valid_readings
@@ -42,7 +42,8 @@ def chart_points(readings: DataFrame, freq: str, keys: Sequence[str], target: in
     freq = normalize_frequency(freq)
     r = gap_rule(freq)
     apply = (freq in THINNED) if thin is None else thin
-    stats = materialize(resample(readings, freq, keys))
+    stats = chart_buckets(readings, freq, keys)
+    stats = stats if freq == "second" else materialize(stats)
     out = mark_and_thin(stats, keys, r.width, r.threshold, r.max_fill, target, method, apply)
     return out.withColumn("datetime", label("timestamp", freq))
 
