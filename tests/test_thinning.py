@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.buckets import gap_rule
 from gaugeflow.operators.gaps import mark_and_thin, mark_gaps
-from gaugeflow.operators.resample import resample
+from gaugeflow.operators.resample import resample, resample_in_blocks
 from gaugeflow.operators.selection import valid_readings
 from gaugeflow.sources.tables import readings
 
@@ -73,3 +73,9 @@ def test_downsample_any_series_matches_model(spark, method):
         g = got[got["k"] == k].sort_values("position")
         assert list(g["position"]) == list(range(min(n, 1000)))
         assert list(g["t"]) == [(base + r) * 7 for r in pick(n, 1000)]
+
+
+def test_seconds_are_dealt_out_by_the_number_of_readings(spark, monkeypatch):
+    monkeypatch.setattr("gaugeflow.operators.resample.SORTED_ROWS", 100)
+    readings = spark.range(5000).selectExpr("id * 1000 timestamp_ms", "double(id % 9) level", "concat('TG', id % 2) station")
+    assert resample_in_blocks(readings, "second", ["station"], 10_000).rdd.getNumPartitions() == 51
