@@ -126,3 +126,14 @@ def test_each_line_is_split_once(spark, sf001, mode, capsys):
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     scans = plan.count("Relation [") or plan.count("Relation ")
     assert plan.count("split(") == scans
+
+
+def test_lenient_lines_are_parsed_once_and_trimmed_of_any_white_space(spark):
+    from gaugeflow.sources.logs import parse_lenient
+
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    lines = [("/data/gauges/TG1/a/x.dat", i, f"{b}{b}12.02.2018 11:07:06.000 -5{b}") for i, b in enumerate(blanks, 2)]
+    got = parse_lenient(spark.createDataFrame(lines, "path string, line_no long, line string"))
+    assert {(r["source_file"], r["timestamp_ms"], r["level"]) for r in got.collect()} == {("x.dat", 1518433626000, -5.0)}
+    assert got.count() == len(blanks)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("dd.MM.yyyy") <= 2
