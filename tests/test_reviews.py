@@ -80,3 +80,19 @@ def test_changed_buckets_bring_the_series_up_to_date(spark, sf001):
         old[key] = (r["count"], r["min"], r["max"], r["mean"] and round(r["mean"], 6))
     assert {k: v for k, v in old.items() if v[0]} == new and {r["change"] for r in rows.values()} >= {"insert", "update"}
     assert reviews.changed_buckets(before, before).count() == 0
+
+
+def test_only_days_with_a_change_are_compared_reading_by_reading(spark, monkeypatch):
+    from gaugeflow.plans import reviews
+
+    compared, plain = [], reviews.broadcast_if_small
+    monkeypatch.setattr(reviews, "broadcast_if_small", lambda df: compared.extend(df.collect()) or plain(df))
+    day, first = 86_400_000, 18_000 * 86_400_000
+    before = [("TG1", first + i * day, float(i)) for i in range(5)] + [("TG1", first + 2 * day + 1000, 7.0)]
+    # Two readings of the third day swap their levels, so counts and sums of levels stay.
+    after = before[:2] + [("TG1", first + 2 * day, 7.0)] + before[3:5] + [("TG1", first + 2 * day + 1000, 2.0)]
+    old, new = (spark.createDataFrame(x, "station string, timestamp_ms long, level double") for x in (before, after))
+    changed = reviews.changed_buckets(old, new).collect()
+    assert [(r["station"], r["_day"]) for r in compared] == [("TG1", 18_002)]
+    assert {r["change"] for r in changed} == {"update"}
+    assert {r["timestamp"] for r in changed if r["frequency"] == "day"} == {first + 2 * day}
