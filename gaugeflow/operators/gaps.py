@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.config import materialize
@@ -115,6 +115,33 @@ def mark_gaps(series: DataFrame, keys: Sequence[str], width: int | Column, thres
     return x.select(*_group_row(keys, other, dict(series.dtypes), t, F.col("_j"), F.col("_m"), width, max_fill))
 
 
+def _numbered_in_blocks(series: DataFrame, keys: list[str], width: int | Column, threshold: int | Column,
+                        max_fill: int | Column, t: str) -> DataFrame:
+    """Add ``prev``, ``diff``, ``_m`` (markers before the bucket), ``_p`` (position) and ``_n`` (rows of the series).
+
+    For series that are dealt out in blocks: one table with a row per block
+    holds both the last bucket and the number of rows before it.  So the
+    readings are dealt out twice, which takes less room than a saved copy.
+    """
+    def markers(diff: Column) -> Column:
+        return marker_count(diff, width, threshold, max_fill)
+
+    inside = Window.partitionBy(*keys, "_blk").orderBy(t)
+    x = series.withColumn("prev", F.lag(t).over(inside))
+    x = x.withColumn("_rows", markers(F.col(t) - F.col("prev")) + 1)
+    blocks = x.groupBy(*keys, "_blk").agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.sum("_rows").alias("_rows"))
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    blocks = blocks.withColumn("_before", F.lag("_last").over(whole.orderBy("_blk")))
+    blocks = blocks.withColumn("_lead", markers(F.col("_first") - F.col("_before")))
+    rows = F.col("_lead") + F.col("_rows")
+    upto = F.sum(rows).over(whole.orderBy("_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    blocks = blocks.select(*keys, "_blk", "_before", (upto - F.col("_rows")).alias("_skip"), F.sum(rows).over(whole).alias("_n"))
+    x = x.withColumn("_p", F.sum("_rows").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
+    x = x.join(blocks, [*keys, "_blk"]).withColumns({"prev": F.coalesce("prev", "_before"), "_p": F.col("_p") + F.col("_skip")})
+    x = x.withColumn("diff", F.col(t) - F.col("prev")).withColumn("_m", markers(F.col("diff")))
+    return x.drop("_blk", "_rows", "_before", "_skip")
+
+
 def mark_and_thin(series: DataFrame, keys: Sequence[str], width: int | Column, threshold: int | Column,
                   max_fill: int | Column, target: int, method: str = "stride", apply: Column | bool = True,
                   t: str = "timestamp") -> DataFrame:
@@ -133,14 +160,14 @@ def mark_and_thin(series: DataFrame, keys: Sequence[str], width: int | Column, t
         raise ValueError("method must be stride or even")
     keys = list(keys)
     other = [c for c in series.columns if c not in (*keys, "_blk")]
-    x = with_previous(series, keys, width, t)
-    x = x.withColumn("_m", marker_count(F.col("diff"), width, threshold, max_fill))
-    # The numbering reads these rows twice (block totals and running counts);
-    # saving them once keeps the previous-bucket step from running twice.
-    # Series that are dealt out in blocks take less room than a saved copy.
-    dealt = "_blk" in series.columns
-    x = x if dealt else materialize(x)
-    x = with_row_index(x, keys, [t], None if dealt else series_block(t, width), out="_p", total="_n", weight=F.col("_m") + 1)
+    if "_blk" in series.columns:
+        x = _numbered_in_blocks(series, keys, width, threshold, max_fill, t)
+    else:
+        x = with_previous(series, keys, width, t)
+        x = x.withColumn("_m", marker_count(F.col("diff"), width, threshold, max_fill))
+        # The numbering reads these rows twice (block totals and running counts);
+        # saving them once keeps the previous-bucket step from running twice.
+        x = with_row_index(materialize(x), keys, [t], series_block(t, width), out="_p", total="_n", weight=F.col("_m") + 1)
     lo, hi, n = F.col("_p") - F.col("_m"), F.col("_p"), F.col("_n")
     T = F.lit(int(target)).cast("long")
     one = F.lit(1).cast("long")

@@ -79,3 +79,19 @@ def test_seconds_are_dealt_out_by_the_number_of_readings(spark, monkeypatch):
     monkeypatch.setattr("gaugeflow.operators.resample.SORTED_ROWS", 100)
     readings = spark.range(5000).selectExpr("id * 1000 timestamp_ms", "double(id % 9) level", "concat('TG', id % 2) station")
     assert resample_in_blocks(readings, "second", ["station"], 10_000).rdd.getNumPartitions() == 51
+
+
+@pytest.mark.parametrize("method", ["stride", "even"])
+def test_seconds_dealt_out_in_blocks_thin_alike(spark, capsys, method):
+    # Made-up readings with short and long gaps, inside blocks of 20 seconds, at their edges and across several.
+    times = [t for t in range(900) if t % 50 < 23 and not 300 < t < 480 and t % 20 != 19]
+    rows = [(t * 1000 + ms, float(t % 7), s) for s, n in (("A", 900), ("B", 45)) for t in times if t < n for ms in (0, 400)]
+    r, readings = gap_rule("second"), spark.createDataFrame(rows, "timestamp_ms long, level double, station string")
+    rules = (["station"], r.width, r.threshold, r.max_fill, 100, method)
+    dealt = mark_and_thin(resample_in_blocks(readings, "second", ["station"], 20_000), *rules)
+    plain = mark_and_thin(resample(readings, "second", ["station"]), *rules)
+    got, expected = (sorted(map(repr, x.select("station", "position", *COLS).collect())) for x in (dealt, plain))
+    assert got == expected and len(got) > 120
+    capsys.readouterr()
+    dealt.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2  # once for the blocks, once for the rows
