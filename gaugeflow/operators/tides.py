@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.config import DAY_MS
+from gaugeflow.config import DAY_MS, broadcast_if_small
 from gaugeflow.functions.timecols import ms_to_date, ms_to_ntz
 from gaugeflow.operators.ordering import block_of, previous_in_order
 
@@ -41,14 +41,15 @@ def fit_tides(series: DataFrame) -> DataFrame:
 
     One pass adds up the products of all terms per station; the systems of nine
     equations are then solved next to each other.  Stations with too few
-    buckets or too short a span are left out.
+    buckets or too short a span are left out.  Tables with one row per station
+    are worked out at once, so that a series needs no shuffle to meet them.
     """
     means = series.groupBy("station").agg(
         F.avg("observed").alias("level"), F.count(F.lit(1)).alias("n"), (F.max("timestamp") - F.min("timestamp")).alias("span"))
     means = means.where((F.col("n") >= LEAST_BUCKETS) & (F.col("span") >= LEAST_SPAN_MS)).select("station", "level")
     size = 1 + 2 * len(TIDES)
     names = [f"t{i}" for i in range(size)]
-    x = series.join(means, "station").select(
+    x = series.join(broadcast_if_small(means), "station").select(
         "station", "level", (F.col("observed") - F.col("level")).alias("y"), *(c.alias(n) for c, n in zip(tide_terms(F.col("timestamp")), names)))
     products = [F.sum(F.col(a) * F.col(b)) for a, b in itertools.combinations_with_replacement(names, 2)]
     sums = x.groupBy("station", "level").agg(F.array(*products).alias("terms"), F.array(*(F.sum(F.col(a) * F.col("y")) for a in names)).alias("values"))
@@ -64,7 +65,7 @@ def fit_tides(series: DataFrame) -> DataFrame:
         a[:, upper[0], upper[1]] = a[:, upper[1], upper[0]] = np.stack(terms)
         return pd.Series([np.linalg.lstsq(m, v, rcond=1e-15)[0] for m, v in zip(a, b)])
 
-    return sums.select("station", "level", solved("terms", "values").alias("weights"))
+    return broadcast_if_small(sums.select("station", "level", solved("terms", "values").alias("weights")))
 
 
 def fitted_tide(t: Column) -> Column:

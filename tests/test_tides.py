@@ -157,3 +157,11 @@ def test_stored_readings(spark, data_dir, folder):
         total[r["station"]] += r["surge"]
         size[r["station"]] += abs(r["observed"])
     assert total and all(abs(total[s]) < 1e-9 * size[s] + 1e-6 for s in total)
+
+
+def test_series_are_not_shuffled_to_meet_a_row_per_station(spark, capsys):
+    rows = [("A", START + i * STEP, 100 * math.cos(i / 12)) for i in range(6 * 24 * 20)]
+    split = tides.tide_and_surge(spark.createDataFrame(rows, "station string, timestamp long, observed double"))
+    capsys.readouterr()
+    split.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
