@@ -140,7 +140,7 @@ def storm_surges(split: DataFrame, quantile: float = 0.99, apart_ms: int = 3 * D
     ``apart_ms`` apart belong to one storm.
     """
     limits = split.groupBy("station").agg(F.percentile("surge", quantile).alias("limit"))
-    high = split.join(limits, "station").where(F.col("surge") - F.col("limit") > margin)
+    high = split.join(broadcast_if_small(limits), "station").where(F.col("surge") - F.col("limit") > margin)
     # Sessions close at their gap exactly, so a millisecond more still joins buckets that far apart.
     storms = high.groupBy("station", F.session_window(ms_to_ntz("timestamp"), f"{apart_ms + 1} milliseconds").alias("w")).agg(
         F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.max("surge").alias("peak_surge")).drop("w")
