@@ -117,11 +117,14 @@ def high_low_waters(series: DataFrame) -> DataFrame:
 def fill_gaps(series: DataFrame, fit: DataFrame) -> DataFrame:
     """``station, timestamp, level, filled``: gaps of up to three days filled with the tide and the surge between their ends.
 
-    Stations without a fit keep their measured rows only.
+    Stations without a fit keep their measured rows only.  Their weights are
+    joined a second time after the shuffle, so that they don't travel with every row.
     """
     x = series.join(fit, "station", "left")
-    x = x.withColumn("_point", F.struct("timestamp", (F.col("observed") - fitted_tide(F.col("timestamp"))).alias("surge")))
-    x = previous_in_order(x, ["station"], "_point", block_of("timestamp", BLOCK_MS), out="_prev")
+    surge = (F.col("observed") - fitted_tide(F.col("timestamp"))).alias("surge")
+    x = x.select("station", "observed", F.struct("timestamp", surge).alias("_point"))
+    x = previous_in_order(x, ["station"], "_point", block_of(F.col("_point.timestamp"), BLOCK_MS), out="_prev")
+    x = x.withColumn("timestamp", F.col("_point.timestamp")).join(fit, "station", "left")
     p, c, width = F.col("_prev.timestamp"), F.col("timestamp"), F.lit(BUCKET_MS)
     fills = F.col("weights").isNotNull() & (c - p > width) & (c - p <= LONGEST_FILL_MS)
     begin = F.when(fills, p + width).otherwise(c)

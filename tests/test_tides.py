@@ -1,6 +1,7 @@
 """Tides, turning points, filled gaps, storms and trends against direct computations per station."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -165,3 +166,11 @@ def test_series_are_not_shuffled_to_meet_a_row_per_station(spark, capsys):
     capsys.readouterr()
     split.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_weights_are_not_shuffled_with_every_row(series, capsys):
+    filled = tides.fill_gaps(series, tides.fit_tides(series))
+    capsys.readouterr()
+    filled.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("weights" in columns for columns in shuffled)
